@@ -76,16 +76,16 @@ def oldest_user_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OLDEST_USER_BY_NATIONALITY_SQL = """
-SELECT nationality, arg_min(topic, k) AS topic,
-       arg_min("partition", k) AS "partition", arg_min("offset", k) AS "offset", arg_min(id, k) AS id,
-       arg_min(first_name, k) AS first_name, arg_min(last_name, k) AS last_name, arg_min(birth_date, k) AS birth_date
+SELECT nationality, o.topic AS topic, o."partition" AS "partition", o."offset" AS "offset", o.id AS id,
+       o.first_name AS first_name, o.last_name AS last_name, o.birth_date AS birth_date
 FROM (
-  SELECT topic, "partition", "offset", value.nationality AS nationality, value.id AS id, value.first_name AS first_name,
-         value.last_name AS last_name, value.birth_date AS birth_date,
-         (CAST(timezone('UTC', value.birth_date) AS DATE), received_at, topic, "partition", "offset") AS k
+  SELECT value.nationality AS nationality,
+         arg_min({'topic': topic, 'partition': "partition", 'offset': "offset", 'id': value.id,
+                  'first_name': value.first_name, 'last_name': value.last_name, 'birth_date': value.birth_date},
+                 (CAST(timezone('UTC', value.birth_date) AS DATE), received_at, topic, "partition", "offset")) AS o
   FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log)
-  WHERE value IS NOT NULL AND value.nationality IS NOT NULL AND value.birth_date IS NOT NULL)
-GROUP BY nationality
+  WHERE value IS NOT NULL AND value.nationality IS NOT NULL AND value.birth_date IS NOT NULL
+  GROUP BY value.nationality)
 """
 
 
