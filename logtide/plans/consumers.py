@@ -130,7 +130,7 @@ def transaction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def exactly_once_uppercase(spark: SparkSession, folder: str) -> DataFrame:
     """User records with upper-cased names, each carrying its input position.
 
-    As a stream (:func:`logtide.streaming.jobs.run_stream`), the file sink
+    As a stream (:func:`logtide.streaming.jobs.run_record_job`), the file sink
     commits each batch's output together with its input offsets in the
     checkpoint, so a failed batch leaves no output and is replayed whole.
     """

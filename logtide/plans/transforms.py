@@ -6,7 +6,9 @@ narrow transforms, so its only shuffle is the position de-duplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import json_object, starts_with
@@ -22,7 +24,12 @@ def _flat(df: DataFrame, *lead: str, tail: list[str] | None = None) -> DataFrame
 
 def filter_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose last name starts with S and whose first name does not start with H."""
-    df = users(spark, folder)
+    return filter_users_records(users(spark, folder))
+
+
+def filter_users_records(records: DataFrame) -> DataFrame:
+    """As :func:`filter_users`, on given distinct records, batch or streaming."""
+    df = records
     df = T.keep(df, starts_with("value.last_name", "S"))
     df = T.drop_matching(df, starts_with("value.first_name", "H"))
     return _flat(df, "topic", "partition", "offset", "key", tail=["timestamp"])
@@ -38,7 +45,12 @@ WHERE starts_with(value.last_name, 'S') AND NOT coalesce(starts_with(value.first
 
 def branch_users(spark: SparkSession, folder: str) -> DataFrame:
     """Route users: A when the last name starts with S (names upper-cased), B for F, else default."""
-    df = users(spark, folder)
+    return branch_users_records(users(spark, folder))
+
+
+def branch_users_records(records: DataFrame) -> DataFrame:
+    """As :func:`branch_users`, on given distinct records, batch or streaming."""
+    df = records
     df = T.branch(df, [("A", starts_with("value.last_name", "S")), ("B", starts_with("value.last_name", "F"))])
     v = F.col("value")
     upper = v.withField("first_name", F.upper(v["first_name"])).withField("last_name", F.upper(v["last_name"]))
@@ -63,7 +75,12 @@ def _upper_names(df: DataFrame) -> DataFrame:
 
 def uppercase_names(spark: SparkSession, folder: str) -> DataFrame:
     """Upper-case first and last names, keeping each record's key; tombstones pass."""
-    return _flat(_upper_names(users(spark, folder)), "topic", "partition", "offset", "key")
+    return uppercase_names_records(users(spark, folder))
+
+
+def uppercase_names_records(records: DataFrame) -> DataFrame:
+    """As :func:`uppercase_names`, on given distinct records, batch or streaming."""
+    return _flat(_upper_names(records), "topic", "partition", "offset", "key")
 
 
 UPPERCASE_NAMES_SQL = """
@@ -75,7 +92,12 @@ FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log)
 
 def uppercase_names_rekeyed(spark: SparkSession, folder: str) -> DataFrame:
     """Upper-case the names and re-key by the upper-cased last name; tombstones left out."""
-    df = _upper_names(users(spark, folder).filter(F.col("value").isNotNull()))
+    return uppercase_names_rekeyed_records(users(spark, folder))
+
+
+def uppercase_names_rekeyed_records(records: DataFrame) -> DataFrame:
+    """As :func:`uppercase_names_rekeyed`, on given distinct records, batch or streaming."""
+    df = _upper_names(records.filter(F.col("value").isNotNull()))
     df = T.select_key(df, F.col("value.last_name"))
     return _flat(df, "topic", "partition", "offset", "key")
 
@@ -90,7 +112,12 @@ FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log) WHERE v
 
 def rekey_by_last_name(spark: SparkSession, folder: str) -> DataFrame:
     """Replace each record's key with the user's last name; tombstones left out."""
-    df = T.select_key(users(spark, folder).filter(F.col("value").isNotNull()), F.col("value.last_name"))
+    return rekey_by_last_name_records(users(spark, folder))
+
+
+def rekey_by_last_name_records(records: DataFrame) -> DataFrame:
+    """As :func:`rekey_by_last_name`, on given distinct records, batch or streaming."""
+    df = T.select_key(records.filter(F.col("value").isNotNull()), F.col("value.last_name"))
     return _flat(df, "topic", "partition", "offset", "key")
 
 
@@ -103,7 +130,12 @@ FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log) WHERE v
 
 def split_names(spark: SparkSession, folder: str) -> DataFrame:
     """Two records per user under its own key: the first name, then the last name."""
-    df = users(spark, folder).filter(F.col("value").isNotNull())
+    return split_names_records(users(spark, folder))
+
+
+def split_names_records(records: DataFrame) -> DataFrame:
+    """As :func:`split_names`, on given distinct records, batch or streaming."""
+    df = records.filter(F.col("value").isNotNull())
     k = F.col("key")
     out = T.flat_map(df, [(k, F.col("value.first_name")), (k, F.col("value.last_name"))])
     return out.select("topic", "partition", "offset", F.col("position").cast("int"), "key", "name")
@@ -119,7 +151,12 @@ SELECT topic, "partition", "offset", 1 AS position, key, value.last_name AS name
 
 def split_names_rekeyed(spark: SparkSession, folder: str) -> DataFrame:
     """Two records per user: (UPPER(first), first) and (UPPER(last), last)."""
-    df = users(spark, folder).filter(F.col("value").isNotNull())
+    return split_names_rekeyed_records(users(spark, folder))
+
+
+def split_names_rekeyed_records(records: DataFrame) -> DataFrame:
+    """As :func:`split_names_rekeyed`, on given distinct records, batch or streaming."""
+    df = records.filter(F.col("value").isNotNull())
     fn, ln = F.col("value.first_name"), F.col("value.last_name")
     out = T.flat_map(df, [(F.upper(fn), fn), (F.upper(ln), ln)])
     return out.select("topic", "partition", "offset", F.col("position").cast("int"), "key", "name")
@@ -136,8 +173,11 @@ SELECT topic, "partition", "offset", 1 AS position, upper(value.last_name) AS ke
 def merge_user_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The users-east and users-west topics merged into one stream, duplicates kept."""
     log = read_table(spark, folder, "user_log")
-    east = distinct_records(only_topics(log, EAST))
-    west = distinct_records(only_topics(log, WEST))
+    return merge_user_topics_records(distinct_records(only_topics(log, EAST)), distinct_records(only_topics(log, WEST)))
+
+
+def merge_user_topics_records(east: DataFrame, west: DataFrame) -> DataFrame:
+    """The two topics' records merged, batch or streaming."""
     merged = T.merge(east, west)
     return merged.select(F.col("topic").alias("source_topic"), "partition", "offset", "key", *flat_user(), "timestamp")
 
@@ -157,8 +197,9 @@ def repartition_users(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("topic", "partition", "offset", "key", "out_partition")
 
 
-def _metadata(spark: SparkSession, folder: str, rekey: bool) -> DataFrame:
-    df = users(spark, folder).filter(F.col("value").isNotNull())
+def metadata_records(records: DataFrame, rekey: bool) -> DataFrame:
+    """Users wrapped with their position and a constant header, optionally re-keyed by last name."""
+    df = records.filter(F.col("value").isNotNull())
     df = T.with_metadata(df, user_struct(), header=("headerKey", "headerValue"))
     if rekey:
         df = T.select_key(df, F.col("value.last_name"))
@@ -167,12 +208,12 @@ def _metadata(spark: SparkSession, folder: str, rekey: bool) -> DataFrame:
 
 def user_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Users wrapped with their position, a headerKey=headerValue header, re-keyed by last name."""
-    return _metadata(spark, folder, rekey=True)
+    return metadata_records(users(spark, folder), rekey=True)
 
 
 def user_metadata_values(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`user_metadata`, keeping each record's original key."""
-    return _metadata(spark, folder, rekey=False)
+    return metadata_records(users(spark, folder), rekey=False)
 
 
 def user_json(value: str = "value"):
@@ -186,5 +227,25 @@ def user_json(value: str = "value"):
 
 def print_users(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled text line per user record."""
-    df = users(spark, folder)
+    return print_users_records(users(spark, folder))
+
+
+def print_users_records(records: DataFrame) -> DataFrame:
+    """As :func:`print_users`, on given distinct records, batch or streaming."""
+    df = records
     return df.select("topic", "partition", "offset", T.print_line(F.col("topic"), F.col("key"), user_json()).alias("line"))
+
+
+def foreach_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The records a per-record terminal action receives: one row per user record, key and value."""
+    return foreach_users_records(users(spark, folder))
+
+
+def foreach_users_records(records: DataFrame) -> DataFrame:
+    """As :func:`foreach_users`, on given distinct records, batch or streaming."""
+    return _flat(records, "topic", "partition", "offset", "key")
+
+
+def run_foreach(df: DataFrame, action: Callable[[Row], None]) -> None:
+    """Run ``action`` once per row on the executors; nothing is returned or written."""
+    df.foreach(action)
