@@ -62,15 +62,22 @@ def user_typed(v: Column) -> Column:
     """True when every known user field is missing, null or of its declared type."""
     ok = F.lit(True)
     for _col, field, typ in USER_JSON_FIELDS:
-        t = field_type(v, field)
-        ok = ok & (t.isNull() | (t == "VOID") | (t == _JSON_TYPES[typ]))
+        ok = ok & F.coalesce(field_type(v, field), F.lit("VOID")).isin("VOID", _JSON_TYPES[typ])
     nat = F.variant_get(v, "$.nationality", "string")
     return ok & (nat.isNull() | nat.isin(*NATIONALITIES))
 
 
 def decode_user(raw: Column) -> Column:
     """``struct<ok, user>``: whether a non-null payload decodes, and the typed user when it does."""
-    v = json_object(raw)
+    return decode_parsed(json_object(raw))
+
+
+def decode_parsed(v: Column) -> Column:
+    """As :func:`decode_user`, from the parsed payload of :func:`json_object`.
+
+    Jobs parse once into a column of their own and decode from it, so the
+    parse is not repeated for each field.
+    """
     ok = v.isNotNull() & user_typed(v)
     fields = []
     for col, field, typ in USER_JSON_FIELDS:
