@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import append_headers, json_object
@@ -102,3 +102,20 @@ def encode_payload(fields: list[tuple[str, Column]], tombstone: Column | None =
     if tombstone is None:
         return payload
     return F.when(tombstone, F.lit(None).cast("binary")).otherwise(payload)
+
+
+def peek(df: DataFrame, name: str, *metrics: Column) -> tuple[DataFrame, Observation]:
+    """Pass records on unchanged while computing ``metrics`` over them.
+
+    Built on ``DataFrame.observe``: the metrics are aggregated alongside the
+    job that consumes the result, with no extra pass over the data, and read
+    from the returned ``Observation`` once that job has run.  On a stream,
+    they are reported with each batch's progress.
+    """
+    obs = Observation(name)
+    return df.observe(obs, *(metrics or (F.count(F.lit(1)).alias("records"),))), obs
+
+
+def map_table_values(table: DataFrame, value: str, fn: Callable[[Column], Column]) -> DataFrame:
+    """Map the values of a keyed table (such as an aggregate's result), keys unchanged."""
+    return table.withColumn(value, fn(F.col(value)))
