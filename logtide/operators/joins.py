@@ -16,7 +16,9 @@ and the reconciliation of two streams.
   between records, a pair is always two adjacent records of a key: mark each
   record whose side differs from the one before it; in each unbroken run of
   marked records, the 1st, 3rd, 5th... complete a pair with their
-  predecessor.  The runs and their parity come from block-decomposed scans.
+  predecessor.  The runs and their parity come from two block-decomposed
+  scans: the previous record and the record's index, then the index of the
+  last unmarked record.
 """
 
 from __future__ import annotations
@@ -156,9 +158,12 @@ def reconcile(df: DataFrame, key: str, order: list[str], side: str, payload: Col
     non-null.
     """
     carried = F.struct(F.col(side).alias("side"), payload.alias("p"))
-    df = neighbours(df, [key], order, carried, prev="__prev", next=None)
+    # The previous record is the running maximum of (arrival, record) before
+    # this one; it shares one ordered pass with the record's index.
+    last = F.struct(F.struct(*[F.col(c) for c in order]).alias("o"), carried.alias("c"))
+    df = running(df, [key], order, [Scan("__last", "max", last, inclusive=False), Scan("__idx", "sum", F.lit(1))])
+    df = df.withColumn("__prev", F.col("__last.c")).drop("__last")
     df = df.withColumn("__marked", F.col("__prev").isNotNull() & (F.col("__prev.side") != F.col(side)))
-    df = running(df, [key], order, [Scan("__idx", "sum", F.lit(1))])
     df = running(df, [key], order, [Scan("__head", "max", F.when(~F.col("__marked"), F.col("__idx")))])
     paired = F.col("__marked") & (F.pmod(F.col("__idx") - F.col("__head"), F.lit(2)) == 1)
     return (
