@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from logtide.operators.errors import ErrorRule, apply_policy, route
 from logtide.plans import errors, transforms
+from logtide.session import run_folder
 from logtide.sources.logs import USER_LOG, distinct_records, read_log_stream
 
 DEDUP_WATERMARK = "10 minutes"
@@ -53,17 +54,19 @@ def record_stream(spark: SparkSession, path: str, schema: StructType = USER_LOG,
     return distinct_records(df, watermark=DEDUP_WATERMARK)
 
 
-def _start(out: DataFrame, checkpoint: str, once: bool):
-    w = out.writeStream.option("checkpointLocation", checkpoint)
+def _start(out: DataFrame, checkpoint: str | None, once: bool, name: str):
+    """A stream writer checkpointing to ``checkpoint``, or to a new folder under ``spark.checkpoint.dir``."""
+    where = checkpoint or run_folder(out.sparkSession, name)
+    w = out.writeStream.option("checkpointLocation", where)
     return w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
 
 
 def run_record_job(
-    spark: SparkSession, name: str, input_path: str, output_path: str, checkpoint: str, once: bool = True
+    spark: SparkSession, name: str, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
 ) -> StreamingQuery:
     """Run a per-record job from :data:`RECORD_JOBS` into a Parquet topic folder."""
     out = RECORD_JOBS[name](record_stream(spark, input_path)).drop("received_at")
-    return _start(out, checkpoint, once).format("parquet").option("path", output_path).outputMode("append").start()
+    return _start(out, checkpoint, once, name).format("parquet").option("path", output_path).outputMode("append").start()
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -71,7 +74,7 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 
 def run_dead_letter(
-    spark: SparkSession, input_path: str, output_path: str, dead_letter_path: str, checkpoint: str, once: bool = True
+    spark: SparkSession, input_path: str, output_path: str, dead_letter_path: str, checkpoint: str | None = None, once: bool = True
 ) -> StreamingQuery:
     """Pass user records on; send each failing one, unchanged and with its error class, to the dead-letter folder."""
     rules = [ErrorRule(r.error_class, r.when, tolerated=True) for r in errors.user_rules()]
@@ -84,11 +87,11 @@ def run_dead_letter(
             _batch_folder(dead_letter_path, batch_id))
         routed.unpersist()
 
-    return _start(record_stream(spark, input_path), checkpoint, once).foreachBatch(write).start()
+    return _start(record_stream(spark, input_path), checkpoint, once, "dead-letter").foreachBatch(write).start()
 
 
 def run_nationality_counts(
-    spark: SparkSession, input_path: str, output_path: str, checkpoint: str, once: bool = True
+    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
 ) -> StreamingQuery:
     """Running user count per nationality, each batch's changed counts appended as a changelog."""
     recs = record_stream(spark, input_path).filter(F.col("value").isNotNull() & F.col("value.nationality").isNotNull())
@@ -97,11 +100,11 @@ def run_nationality_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
 
-    return _start(counts, checkpoint, once).outputMode("update").foreachBatch(write).start()
+    return _start(counts, checkpoint, once, "nationality-counts").outputMode("update").foreachBatch(write).start()
 
 
 def run_guarded_processor(
-    spark: SparkSession, input_path: str, output_path: str, metrics_path: str, checkpoint: str, once: bool = True,
+    spark: SparkSession, input_path: str, output_path: str, metrics_path: str, checkpoint: str | None = None, once: bool = True,
     clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
     """Forward records under the skip-or-stop policy and record dropped counts per batch.
@@ -126,4 +129,4 @@ def run_guarded_processor(
             "batch_id long, skipped_records long, timer_failures long, dropped long",
         ).write.mode("overwrite").parquet(_batch_folder(metrics_path, batch_id))
 
-    return _start(record_stream(spark, input_path), checkpoint, once).foreachBatch(write).start()
+    return _start(record_stream(spark, input_path), checkpoint, once, "guarded-processor").foreachBatch(write).start()

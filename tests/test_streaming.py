@@ -47,3 +47,12 @@ def test_count_changelog_ends_at_batch_counts(spark, tmp_path):
     last = spark.read.parquet(out).groupBy("nationality").agg(F.max("user_count").alias("user_count"))
     exp = aggregates.count_users_by_nationality(spark, data_dir("sf0.001"))
     assert rows_of_spark(last.select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_guarded_processor_stream_stops_on_untolerated_error(spark, tmp_path):
+    import pytest
+
+    src = _input(tmp_path)
+    q = jobs.run_guarded_processor(spark, src, str(tmp_path / "fwd"), str(tmp_path / "metrics"), str(tmp_path / "ckpt"))
+    with pytest.raises(Exception, match="untolerated processing error"):
+        q.awaitTermination()
