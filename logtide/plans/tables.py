@@ -85,8 +85,11 @@ FROM l WHERE r.value IS NOT NULL
 
 
 def dedupe_retried_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Producer retries removed: the lowest offset of each group of equal (key, value, timestamp) records."""
-    df = users(spark, folder)
+    """Producer retries removed: the lowest offset of each group of equal (key, value, timestamp) records.
+
+    Values compare in every field, biography included.
+    """
+    df = users(spark, folder, full=True)
     out = df.groupBy("topic", "partition", "key", "timestamp", "value").agg(
         F.min("offset").alias("offset"), F.count(F.lit(1)).alias("copies")
     )
@@ -120,7 +123,9 @@ FROM l WHERE r.value IS NOT NULL
 
 def user_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """User versions per key, each valid from its arrival until the next change or deletion."""
-    out = version_history(_keyed_users(spark, folder), "key", ARRIVAL)
+    # A new version is any change of the stored value, biography included.
+    keyed = users(spark, folder, full=True).filter(F.col("key").isNotNull())
+    out = version_history(keyed, "key", ARRIVAL)
     return out.select("key", "topic", "partition", "offset", "valid_from", "valid_to", *flat_user())
 
 

@@ -227,7 +227,7 @@ def user_json(value: str = "value"):
 
 def print_users(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled text line per user record."""
-    return print_users_records(users(spark, folder))
+    return print_users_records(users(spark, folder, full=True))
 
 
 def print_users_records(records: DataFrame) -> DataFrame:

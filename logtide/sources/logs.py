@@ -41,6 +41,9 @@ USER = StructType(
     ]
 )
 
+USER_LEAN = StructType([f for f in USER.fields if f.name != "biography"])
+"""The user value without its biography, a free text that may exceed a megabyte."""
+
 ORDER = StructType(
     [
         StructField("id", LongType()),
@@ -105,6 +108,13 @@ OFFSET_COMMITS = StructType(
     ]
 )
 
+LEAN_SCHEMAS: dict[str, StructType] = {"user_log": envelope(USER_LEAN)}
+"""Read schemas that leave out large fields few jobs use.
+
+Position de-duplication keeps whole values, which stops Parquet's nested
+column pruning; reading without the field keeps it off the scan.
+"""
+
 SCHEMAS: dict[str, StructType] = {
     "user_log": USER_LOG,
     "order_log": ORDER_LOG,
@@ -129,9 +139,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one log table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, full: bool = False) -> DataFrame:
+    """Read one log table from ``folder`` with its declared schema.
+
+    Unless ``full``, large fields listed in :data:`LEAN_SCHEMAS` are not read.
+    """
+    schema = SCHEMAS[name] if full else LEAN_SCHEMAS.get(name, SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -193,9 +207,9 @@ def arrival_struct(cols: list[str] | None = None) -> Column:
     return F.struct(*[F.col(c) for c in (cols or ARRIVAL)])
 
 
-def users(spark: SparkSession, folder: str, *topics: str) -> DataFrame:
-    """Distinct records of the user log, optionally limited to some topics."""
-    df = read_table(spark, folder, "user_log")
+def users(spark: SparkSession, folder: str, *topics: str, full: bool = False) -> DataFrame:
+    """Distinct records of the user log, optionally limited to some topics; biography only when ``full``."""
+    df = read_table(spark, folder, "user_log", full=full)
     if topics:
         df = only_topics(df, *topics)
     return distinct_records(df)
