@@ -28,7 +28,8 @@ from pyspark.sql.types import StructType
 from logtide.operators.errors import ErrorRule, apply_policy, route
 from logtide.plans import errors, transforms
 from logtide.session import run_folder
-from logtide.sources.logs import USER_LOG, distinct_records, read_log_stream
+from logtide.operators.aggregates import ordered_list
+from logtide.sources.logs import ARRIVAL, EAST, USER_LOG, WEST, distinct_records, read_log_stream, user_struct
 
 DEDUP_WATERMARK = "10 minutes"
 
@@ -48,10 +49,22 @@ RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
 """Per-record user jobs that run unchanged on a stream."""
 
 
-def record_stream(spark: SparkSession, path: str, schema: StructType = USER_LOG, max_files: int | None = None) -> DataFrame:
-    """Distinct records of a log folder, read as a stream."""
+def record_stream(
+    spark: SparkSession,
+    path: str,
+    schema: StructType = USER_LOG,
+    max_files: int | None = None,
+    time_col: str = "received_at",
+    watermark: str = DEDUP_WATERMARK,
+) -> DataFrame:
+    """Distinct records of a log folder, read as a stream.
+
+    The watermark on ``time_col`` bounds the de-duplication state; it is
+    also the stream's event-time watermark for later stateful operators,
+    since copies of a record share both their arrival and their timestamp.
+    """
     df = read_log_stream(spark, path, schema, max_files_per_trigger=max_files)
-    return distinct_records(df, watermark=DEDUP_WATERMARK)
+    return distinct_records(df, watermark=watermark, time_col=time_col)
 
 
 def _start(out: DataFrame, checkpoint: str | None, once: bool, name: str):
@@ -130,3 +143,60 @@ def run_guarded_processor(
         ).write.mode("overwrite").parquet(_batch_folder(metrics_path, batch_id))
 
     return _start(record_stream(spark, input_path), checkpoint, once, "guarded-processor").foreachBatch(write).start()
+
+
+WINDOW = "5 minutes"
+GRACE = "1 minute"
+
+
+def run_tumbling_lists(
+    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Users per last name in 5-minute event-time windows, each window written once when it closes.
+
+    The watermark (set on the input) trails the largest timestamp seen by
+    the grace period;
+    Spark drops records older than the watermark and emits a window, in
+    append mode, once the watermark passes its end.  Lists are in arrival
+    order.
+    """
+    recs = record_stream(spark, input_path, time_col="timestamp", watermark=GRACE)
+    recs = recs.filter(F.col("value").isNotNull() & F.col("value.last_name").isNotNull())
+    lists = recs.groupBy(F.window("timestamp", WINDOW).alias("w"), F.col("value.last_name").alias("last_name")).agg(
+        ordered_list(user_struct(), F.struct(*[F.col(c) for c in ARRIVAL])).alias("users")
+    )
+    out = lists.select("last_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "users")
+    return _start(out, checkpoint, once, "tumbling-lists").format("parquet").option("path", output_path).outputMode(
+        "append"
+    ).start()
+
+
+def run_interval_join(
+    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Pairs of users-east and users-west records with equal last names at most 5 minutes apart.
+
+    A stream-stream join: both sides carry the input's watermark of one
+    minute of grace on the record timestamp, so Spark keeps each side's records in state only while a partner
+    can still arrive, and the time-range condition bounds that state.
+    """
+    recs = record_stream(spark, input_path, time_col="timestamp", watermark=GRACE)
+    recs = recs.filter(F.col("value").isNotNull() & F.col("value.last_name").isNotNull())
+
+    def side(topic: str, p: str) -> DataFrame:
+        s = recs.filter(F.col("topic") == topic).select(
+            F.col("value.last_name").alias(f"{p}_last_name"), F.col("partition").alias(f"{p}_partition"),
+            F.col("offset").alias(f"{p}_offset"), F.col("value.id").alias(f"{p}_id"), F.col("timestamp").alias(f"{p}_timestamp"),
+        )
+        return s
+
+    left, right = side(EAST, "left"), side(WEST, "right")
+    cond = (
+        (F.col("left_last_name") == F.col("right_last_name"))
+        & (F.col("right_timestamp") >= F.col("left_timestamp") - F.expr(f"INTERVAL {WINDOW}"))
+        & (F.col("right_timestamp") <= F.col("left_timestamp") + F.expr(f"INTERVAL {WINDOW}"))
+    )
+    out = left.join(right, cond, "inner").withColumnRenamed("left_last_name", "last_name").drop("right_last_name")
+    return _start(out, checkpoint, once, "interval-join").format("parquet").option("path", output_path).outputMode(
+        "append"
+    ).start()

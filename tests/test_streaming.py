@@ -56,3 +56,39 @@ def test_guarded_processor_stream_stops_on_untolerated_error(spark, tmp_path):
     q = jobs.run_guarded_processor(spark, src, str(tmp_path / "fwd"), str(tmp_path / "metrics"), str(tmp_path / "ckpt"))
     with pytest.raises(Exception, match="untolerated processing error"):
         q.awaitTermination()
+
+
+def test_tumbling_lists_stream_emits_closed_windows_whole(spark, tmp_path):
+    src = _input(tmp_path)
+    out = str(tmp_path / "windows")
+    jobs.run_tumbling_lists(spark, src, out, str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(out)
+    # A single batch drops nothing, so each emitted window holds all its records, in arrival order.
+    recs = spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).filter("value.last_name IS NOT NULL")
+    exp = recs.groupBy(F.window("timestamp", "5 minutes").alias("w"), F.col("value.last_name").alias("last_name")).agg(
+        F.transform(
+            F.array_sort(F.collect_list(F.struct(F.struct("received_at", "topic", "partition", "offset").alias("o"), F.col("value.id").alias("id")))),
+            lambda x: x["id"],
+        ).alias("ids")
+    ).select("last_name", F.col("w.start").alias("window_start"), "ids")
+    emitted = got.select("last_name", "window_start", F.transform("users", lambda u: u["id"]).alias("ids"))
+    assert emitted.count() > 0
+    assert emitted.exceptAll(exp).count() == 0
+
+
+def test_interval_join_stream_matches_pairs_of_one_batch(spark, tmp_path):
+    src = _input(tmp_path)
+    out = str(tmp_path / "pairs")
+    jobs.run_interval_join(spark, src, out, str(tmp_path / "ckpt")).awaitTermination()
+    got = spark.read.parquet(out).select("left_partition", "left_offset", "right_partition", "right_offset")
+    recs = spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).filter("value.last_name IS NOT NULL")
+    l = recs.filter("topic = 'users-east'").alias("l")
+    r = recs.filter("topic = 'users-west'").alias("r")
+    cond = (F.col("l.value.last_name") == F.col("r.value.last_name")) & (
+        F.abs(F.unix_millis("l.timestamp") - F.unix_millis("r.timestamp")) <= 300_000
+    )
+    exp = l.join(r, cond).select(
+        F.col("l.partition").alias("left_partition"), F.col("l.offset").alias("left_offset"),
+        F.col("r.partition").alias("right_partition"), F.col("r.offset").alias("right_offset"),
+    )
+    assert rows_of_spark(got) == rows_of_spark(exp)
