@@ -121,7 +121,10 @@ def snapshot_counts(
     known = c.groupBy(key).agg(F.min("tick_idx").alias("first_idx"))
     # Counts reach the ticks of their own period only, from their own tick on.
     live = c.filter(F.col("__p") == F.col("tick_period")).drop("tick_period")
-    live = live.join(period_end, F.col("__p") == F.col("__pp"), "left").drop("__pp")
+    if period is None:
+        live = live.withColumn("period_last", last_idx.scalar())
+    else:
+        live = live.join(period_end, F.col("__p") == F.col("__pp"), "left").drop("__pp")
     w = Window.partitionBy(key, "__p").orderBy("tick_idx")
     live = live.withColumn("cum", F.sum("n").over(w)).withColumn("__next", F.lead("tick_idx").over(w))
     live = live.select(
@@ -129,9 +132,8 @@ def snapshot_counts(
         F.explode(F.sequence(F.col("tick_idx"), F.coalesce(F.col("__next") - 1, F.col("period_last")))).alias("tick_idx"),
         F.col("cum").cast("long").alias("count"),
     )
-    one = F.lit(1)
-    base = known.withColumn("__j", one).join(F.broadcast(last_idx.withColumn("__j", one)), "__j").select(
-        key, F.explode(F.sequence(F.col("first_idx"), F.col("last_idx"))).alias("tick_idx"), F.lit(0).cast("long").alias("count")
+    base = known.select(
+        key, F.explode(F.sequence(F.col("first_idx"), last_idx.scalar())).alias("tick_idx"), F.lit(0).cast("long").alias("count")
     )
     snap = base.unionByName(live).groupBy(key, "tick_idx").agg(F.max("count").alias("count"))
     return snap.join(tt.select("tick_idx", "tick_time"), "tick_idx").select("tick_time", key, "count")

@@ -148,9 +148,9 @@ ENTRY_MS = 5 * MINUTE_MS
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     df = _keyed_users(spark, folder)
-    final = df.agg(F.max("timestamp").alias("__f")).withColumn("__j", F.lit(1))
-    kept = df.withColumn("__j", F.lit(1)).join(F.broadcast(final), "__j")
-    kept = kept.filter(millis("timestamp") > millis("__f") - F.lit(RETENTION_MS))
+    # The newest timestamp of the log, as a scalar subquery: no join needed.
+    final = df.agg(F.max("timestamp")).scalar()
+    kept = df.filter(millis("timestamp") > millis(final) - F.lit(RETENTION_MS))
     out = latest_by_key(kept, ["key", "timestamp"], ARRIVAL, F.struct("value", "topic", "partition", "offset"))
     return out.select(
         "key",
