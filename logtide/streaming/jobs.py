@@ -31,7 +31,13 @@ from logtide.session import run_folder
 from logtide.operators.aggregates import ordered_list
 from logtide.sources.logs import ARRIVAL, EAST, USER_LOG, WEST, distinct_records, read_log_stream, user_struct
 
-DEDUP_WATERMARK = "10 minutes"
+DEDUP_WATERMARK = "1 hour"
+"""How far broker time may run backwards across input files before a record counts as late.
+
+Copies of a record share their broker time, so de-duplication needs state
+only this far back; a record whose broker time is older than the newest
+seen minus this delay is dropped as late, as Spark does for any watermark.
+"""
 
 RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "filter_users": transforms.filter_users_records,
@@ -75,10 +81,23 @@ def _start(out: DataFrame, checkpoint: str | None, once: bool, name: str):
 
 
 def run_record_job(
-    spark: SparkSession, name: str, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
+    spark: SparkSession,
+    name: str,
+    input_path: str,
+    output_path: str,
+    checkpoint: str | None = None,
+    once: bool = True,
+    max_files: int | None = None,
+    late_after: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
-    """Run a per-record job from :data:`RECORD_JOBS` into a Parquet topic folder."""
-    out = RECORD_JOBS[name](record_stream(spark, input_path)).drop("received_at")
+    """Run a per-record job from :data:`RECORD_JOBS` into a Parquet topic folder.
+
+    ``max_files`` caps the input files per micro-batch; a rerun on the same
+    checkpoint picks up only files that arrived since.  ``late_after`` is
+    the de-duplication watermark on broker time.
+    """
+    recs = record_stream(spark, input_path, max_files=max_files, watermark=late_after)
+    out = RECORD_JOBS[name](recs).drop("received_at")
     return _start(out, checkpoint, once, name).format("parquet").option("path", output_path).outputMode("append").start()
 
 

@@ -92,3 +92,21 @@ def test_interval_join_stream_matches_pairs_of_one_batch(spark, tmp_path):
         F.col("r.partition").alias("right_partition"), F.col("r.offset").alias("right_offset"),
     )
     assert rows_of_spark(got) == rows_of_spark(exp)
+
+
+def test_record_job_resumes_with_new_files_only(spark, tmp_path):
+    src = tmp_path / "users-split"
+    src.mkdir()
+    full = spark.read.parquet(f"{data_dir('sf0.001')}/user_log.parquet")
+    split = full.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    full.filter(F.col("received_at") < split).coalesce(1).write.parquet(str(src / "in"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.run_record_job(spark, "uppercase_names", str(src / "in"), out, ckpt, max_files=1).awaitTermination()
+    first = spark.read.parquet(out).count()
+    # Later arrivals land as a second file in the same input folder.
+    full.filter(F.col("received_at") >= split).coalesce(1).write.mode("append").parquet(str(src / "in"))
+    jobs.run_record_job(spark, "uppercase_names", str(src / "in"), out, ckpt, max_files=1).awaitTermination()
+    got = spark.read.parquet(out)
+    exp = transforms.uppercase_names(spark, data_dir("sf0.001"))
+    assert 0 < first < got.count()
+    assert rows_of_spark(got.select(*exp.columns)) == rows_of_spark(exp)
