@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import MINUTE_MS, bucket, millis
+from logtide.operators.lineage import materialize
 from logtide.operators.ordered import stream_time
 from logtide.operators.tables import latest_by_key, purged_at_ticks, snapshot_counts, ticks, version_history
 from logtide.sources.logs import ARRIVAL, distinct_records, flat_user, read_table, users
@@ -197,7 +198,7 @@ RESET_MS = 2 * MINUTE_MS
 
 
 def _ticked(spark: SparkSession, folder: str):
-    df = stream_time(users(spark, folder), before="st_before")
+    df = materialize(stream_time(users(spark, folder), before="st_before"))
     return ticks(df, "stream_time", "st_before", TICK_MS)
 
 
