@@ -55,3 +55,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 * 1024**2) -> dict[str, str]:
+    """Settings that size tasks for a run over ``input_bytes`` of logs on ``total_cores`` cores.
+
+    Scan splits and shuffle partitions aim at ``target_partition_bytes`` so
+    that each task's data fits executor memory, with at least three tasks
+    per core.  Adaptive execution then merges small shuffle partitions and
+    splits skewed ones (a hot key's partition) at run time.
+    """
+    parts = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(target_partition_bytes // 8),
+    }

@@ -18,3 +18,12 @@ def test_map_table_values_keeps_keys(spark):
     t = spark.createDataFrame([("FR", 2), ("DE", 5)], "nationality string, user_count long")
     got = {r[0]: r[1] for r in map_table_values(t, "user_count", lambda c: c * 10).collect()}
     assert got == {"FR": 20, "DE": 50}
+
+
+def test_scale_settings_size_tasks_by_input():
+    from logtide.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409_600
+    small = scale_settings(10 * 1024**2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
