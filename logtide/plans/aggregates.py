@@ -15,13 +15,14 @@ from logtide.sources.logs import ARRIVAL, EAST, WEST, distinct_records, read_tab
 AS_OF = date(2026, 3, 4)
 
 
-def _counted(spark: SparkSession, folder: str) -> DataFrame:
-    return users(spark, folder).filter(F.col("value").isNotNull() & F.col("value.nationality").isNotNull())
+def _counted(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
+    df = users(spark, folder, fields=fields)
+    return df.filter(F.col("value").isNotNull() & F.col("value.nationality").isNotNull())
 
 
 def count_users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Final count table: user records per nationality (tombstones and null nationality left out)."""
-    df = _counted(spark, folder).select(F.col("value.nationality").alias("nationality"))
+    df = _counted(spark, folder, ["nationality"]).select(F.col("value.nationality").alias("nationality"))
     return count_by(df, "nationality", "user_count")
 
 
@@ -35,7 +36,7 @@ GROUP BY 1
 
 def nationality_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The running count of the record's nationality after every counted record."""
-    df = _counted(spark, folder).select(*ARRIVAL, F.col("value.nationality").alias("nationality"))
+    df = _counted(spark, folder, ["nationality"]).select(*ARRIVAL, F.col("value.nationality").alias("nationality"))
     out = running_count(df, "nationality", ARRIVAL, "user_count")
     return out.select("topic", "partition", "offset", "nationality", "user_count")
 
@@ -108,7 +109,7 @@ def oldest_user_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 def average_age_by_nationality(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Average age in completed years per nationality, as an integer quotient."""
-    df = _counted(spark, folder).filter(F.col("value.birth_date").isNotNull())
+    df = _counted(spark, folder, ["nationality", "birth_date"]).filter(F.col("value.birth_date").isNotNull())
     df = df.select(F.col("value.nationality").alias("nationality"), completed_years("value.birth_date", as_of).alias("age"))
     out = df.groupBy("nationality").agg(F.count(F.lit(1)).alias("user_count"), F.sum("age").cast("long").alias("age_sum"))
     return out.withColumn("average_age", integer_mean(F.col("age_sum"), F.col("user_count")))

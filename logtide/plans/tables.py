@@ -198,7 +198,7 @@ RESET_MS = 2 * MINUTE_MS
 
 
 def _ticked(spark: SparkSession, folder: str):
-    df = materialize(stream_time(users(spark, folder), before="st_before"))
+    df = materialize(stream_time(users(spark, folder, fields=["nationality"]), before="st_before"))
     return ticks(df, "stream_time", "st_before", TICK_MS)
 
 

@@ -207,9 +207,29 @@ def arrival_struct(cols: list[str] | None = None) -> Column:
     return F.struct(*[F.col(c) for c in (cols or ARRIVAL)])
 
 
-def users(spark: SparkSession, folder: str, *topics: str, full: bool = False) -> DataFrame:
-    """Distinct records of the user log, optionally limited to some topics; biography only when ``full``."""
-    df = read_table(spark, folder, "user_log", full=full)
+def user_log_schema(fields: list[str]) -> StructType:
+    """The user log's schema with only the named value fields.
+
+    The position de-duplication carries whole values through its shuffle,
+    which stops Parquet's nested pruning; reading only the fields a job uses
+    keeps the rest off both the scan and the shuffle.  A tombstone still
+    reads as a null value.
+    """
+    return envelope(StructType([f for f in USER.fields if f.name in fields]))
+
+
+def users(
+    spark: SparkSession, folder: str, *topics: str, full: bool = False, fields: list[str] | None = None
+) -> DataFrame:
+    """Distinct records of the user log, optionally limited to some topics.
+
+    The value holds every field but the biography; ``full`` adds the
+    biography, ``fields`` keeps only the named fields.
+    """
+    if fields:
+        df = read_log(spark, table_path(folder, "user_log"), user_log_schema(fields))
+    else:
+        df = read_table(spark, folder, "user_log", full=full)
     if topics:
         df = only_topics(df, *topics)
     return distinct_records(df)
