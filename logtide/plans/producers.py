@@ -68,7 +68,7 @@ def atomic_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
     Orders whose id is divisible by 3 abort, so neither of their records is
     visible; the others show one row per output topic.
     """
-    df = distinct_records(read_table(spark, folder, "order_log"))
+    df = distinct_records(read_table(spark, folder, "order_log", fields=["id"]))
     df = df.filter(F.col("value").isNotNull() & F.col("value.id").isNotNull())
     committed = df.filter(F.col("value.id") % 3 != 0)
     out = committed.select(F.explode(F.array(*[F.lit(t) for t in ORDER_TOPICS])).alias("out_topic"),

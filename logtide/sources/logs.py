@@ -139,12 +139,31 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, full: bool = False) -> DataFrame:
+def value_fields_schema(name: str, fields: list[str]) -> StructType:
+    """A log's schema with only the named fields of its struct value.
+
+    The position de-duplication carries whole values through its shuffle,
+    which stops Parquet's nested pruning; reading only the fields a job uses
+    keeps the rest off both the scan and the shuffle.  A tombstone still
+    reads as a null value.
+    """
+    schema = SCHEMAS[name]
+    value = StructType([f for f in schema["value"].dataType.fields if f.name in fields])
+    return StructType([StructField("value", value) if f.name == "value" else f for f in schema.fields])
+
+
+def read_table(
+    spark: SparkSession, folder: str, name: str, full: bool = False, fields: list[str] | None = None
+) -> DataFrame:
     """Read one log table from ``folder`` with its declared schema.
 
-    Unless ``full``, large fields listed in :data:`LEAN_SCHEMAS` are not read.
+    Unless ``full``, large fields listed in :data:`LEAN_SCHEMAS` are not
+    read; ``fields`` keeps only the named fields of the value.
     """
-    schema = SCHEMAS[name] if full else LEAN_SCHEMAS.get(name, SCHEMAS[name])
+    if fields:
+        schema = value_fields_schema(name, fields)
+    else:
+        schema = SCHEMAS[name] if full else LEAN_SCHEMAS.get(name, SCHEMAS[name])
     return spark.read.schema(schema).parquet(table_path(folder, name))
 
 
@@ -207,17 +226,6 @@ def arrival_struct(cols: list[str] | None = None) -> Column:
     return F.struct(*[F.col(c) for c in (cols or ARRIVAL)])
 
 
-def user_log_schema(fields: list[str]) -> StructType:
-    """The user log's schema with only the named value fields.
-
-    The position de-duplication carries whole values through its shuffle,
-    which stops Parquet's nested pruning; reading only the fields a job uses
-    keeps the rest off both the scan and the shuffle.  A tombstone still
-    reads as a null value.
-    """
-    return envelope(StructType([f for f in USER.fields if f.name in fields]))
-
-
 def users(
     spark: SparkSession, folder: str, *topics: str, full: bool = False, fields: list[str] | None = None
 ) -> DataFrame:
@@ -226,10 +234,7 @@ def users(
     The value holds every field but the biography; ``full`` adds the
     biography, ``fields`` keeps only the named fields.
     """
-    if fields:
-        df = read_log(spark, table_path(folder, "user_log"), user_log_schema(fields))
-    else:
-        df = read_table(spark, folder, "user_log", full=full)
+    df = read_table(spark, folder, "user_log", full=full, fields=fields)
     if topics:
         df = only_topics(df, *topics)
     return distinct_records(df)
