@@ -219,3 +219,31 @@ def run_interval_join(
     return _start(out, checkpoint, once, "interval-join").format("parquet").option("path", output_path).outputMode(
         "append"
     ).start()
+
+
+def run_print_users(
+    spark: SparkSession, input_path: str, text_path: str, checkpoint: str | None = None, once: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Labelled lines per user record: users-east appended to a text folder, users-west to the console.
+
+    Two queries over one input, each with its own checkpoint sub-folder.
+    """
+    root = checkpoint or run_folder(spark, "print-users")
+    lines = transforms.print_users_records(record_stream(spark, input_path))
+    east = lines.filter(F.col("topic") == EAST).select("line")
+    west = lines.filter(F.col("topic") == WEST).select("line")
+    q_east = _start(east, f"{root}/east", once, "print-east").format("text").option("path", text_path).start()
+    q_west = _start(west, f"{root}/west", once, "print-west").format("console").option("truncate", "false").start()
+    return q_east, q_west
+
+
+def run_foreach_users(
+    spark: SparkSession, input_path: str, action: Callable, checkpoint: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Run ``action`` once per user record on the executors; the stream has no output.
+
+    ``action`` is a function of one row, or an object with Spark's
+    ``open``/``process``/``close`` methods for per-partition resources.
+    """
+    recs = transforms.foreach_users_records(record_stream(spark, input_path))
+    return _start(recs, checkpoint, once, "foreach-users").foreach(action).start()

@@ -110,3 +110,24 @@ def test_record_job_resumes_with_new_files_only(spark, tmp_path):
     exp = transforms.uppercase_names(spark, data_dir("sf0.001"))
     assert 0 < first < got.count()
     assert rows_of_spark(got.select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_print_stream_writes_one_line_per_east_record(spark, tmp_path):
+    src = _input(tmp_path)
+    text = str(tmp_path / "lines")
+    for q in jobs.run_print_users(spark, src, text, str(tmp_path / "ckpt")):
+        q.awaitTermination()
+    lines = spark.read.text(text)
+    east = transforms.print_users(spark, data_dir("sf0.001")).filter("topic = 'users-east'")
+    assert rows_of_spark(lines.withColumnRenamed("value", "line")) == rows_of_spark(east.select("line"))
+
+
+def test_foreach_stream_runs_the_action_once_per_record(spark, tmp_path):
+    src = _input(tmp_path)
+    calls = spark.sparkContext.accumulator(0)
+
+    def action(row):
+        calls.add(1)
+
+    jobs.run_foreach_users(spark, src, action, str(tmp_path / "ckpt")).awaitTermination()
+    assert calls.value == transforms.foreach_users(spark, data_dir("sf0.001")).count()
