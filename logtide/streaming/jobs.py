@@ -29,7 +29,7 @@ from logtide.operators.errors import ErrorRule, apply_policy, route
 from logtide.plans import errors, transforms
 from logtide.session import run_folder
 from logtide.operators.aggregates import ordered_list
-from logtide.sources.logs import ARRIVAL, EAST, USER_LOG, WEST, distinct_records, read_log_stream, user_struct
+from logtide.sources.logs import ARRIVAL, EAST, ORDER_LOG, USER_LOG, WEST, distinct_records, read_log_stream, user_struct
 
 DEDUP_WATERMARK = "1 hour"
 """How far broker time may run backwards across input files before a record counts as late.
@@ -247,3 +247,81 @@ def run_foreach_users(
     """
     recs = transforms.foreach_users_records(record_stream(spark, input_path))
     return _start(recs, checkpoint, once, "foreach-users").foreach(action).start()
+
+
+RECONCILE_OUT = (
+    "key string, customer_topic string, customer_partition int, customer_offset bigint, customer_id bigint, "
+    "order_partition int, order_offset bigint, order_id bigint, total_amount double, completed_at timestamp"
+)
+RECONCILE_STATE = (
+    "has_customer boolean, c_topic string, c_partition int, c_offset bigint, c_id bigint, "
+    "has_order boolean, o_partition int, o_offset bigint, o_id bigint, o_total double"
+)
+
+
+def _names(ddl: str) -> list[str]:
+    return [f.strip().split(" ")[0] for f in ddl.split(",")]
+_ARRIVAL_COLS = ["received_at", "topic", "partition", "offset"]
+
+
+def _int(v):
+    """A nullable integer column arrives in pandas as floats with NaN; state fields need Python ints."""
+    import pandas as pd
+
+    return None if pd.isna(v) else int(v)
+
+
+def _reconcile_key(key, batches, state):
+    """One key's records of one micro-batch, in arrival order, against its waiting customer and order."""
+    import pandas as pd
+
+    s = dict(zip(_names(RECONCILE_STATE), state.get)) if state.exists else {"has_customer": False, "has_order": False}
+    out = []
+    # One key's records of one micro-batch: bounded by the batch size the trigger sets.
+    chunks = list(batches)
+    rows = pd.concat(chunks).sort_values(_ARRIVAL_COLS).itertuples(index=False) if chunks else []
+    for r in rows:
+        if r.side == "customer":
+            s.update(has_customer=True, c_topic=r.topic, c_partition=int(r.partition), c_offset=int(r.offset), c_id=_int(r.id))
+        else:
+            s.update(has_order=True, o_partition=int(r.partition), o_offset=int(r.offset), o_id=_int(r.order_id),
+                     o_total=None if pd.isna(r.total_amount) else float(r.total_amount))
+        if s["has_customer"] and s["has_order"]:
+            out.append((key[0], s["c_topic"], s["c_partition"], s["c_offset"], s["c_id"], s["o_partition"],
+                        s["o_offset"], s["o_id"], s["o_total"], r.timestamp))
+            s = {"has_customer": False, "has_order": False}
+    state.update(tuple(s.get(f) for f in _names(RECONCILE_STATE)))
+    yield pd.DataFrame(out, columns=_names(RECONCILE_OUT))
+
+
+def run_reconciliation(
+    spark: SparkSession, users_path: str, orders_path: str, output_path: str, checkpoint: str | None = None,
+    once: bool = True,
+) -> StreamingQuery:
+    """Pair customers and orders of the same customer id, with waiting records in restart-safe keyed state.
+
+    Per key the state holds at most one waiting customer and one waiting
+    order, so it stays small however many records a key has; a newer
+    record replaces the waiting one of its side, and a completed pair clears
+    both.  Within a micro-batch each key's records are handled in arrival
+    order, and micro-batches follow the arrival order of the input files.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    cust = record_stream(spark, users_path).filter(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "key", *_ARRIVAL_COLS, "timestamp", F.lit("customer").alias("side"), F.col("value.id").alias("id"),
+        F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("double").alias("total_amount"),
+    )
+    orders = record_stream(spark, orders_path, ORDER_LOG).filter(
+        F.col("value").isNotNull() & F.col("value.customer_id").isNotNull()
+    ).select(
+        F.col("value.customer_id").cast("string").alias("key"), *_ARRIVAL_COLS, "timestamp", F.lit("order").alias("side"),
+        F.lit(None).cast("bigint").alias("id"), F.col("value.id").alias("order_id"),
+        F.col("value.total_amount").alias("total_amount"),
+    )
+    pairs = cust.unionByName(orders).groupBy("key").applyInPandasWithState(
+        _reconcile_key, RECONCILE_OUT, RECONCILE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    return _start(pairs, checkpoint, once, "reconciliation").format("parquet").option("path", output_path).outputMode(
+        "append"
+    ).start()

@@ -7,7 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
-from logtide.plans import aggregates, errors, transforms
+from logtide.plans import aggregates, errors, joins, transforms
 from logtide.streaming import jobs
 
 
@@ -131,3 +131,21 @@ def test_foreach_stream_runs_the_action_once_per_record(spark, tmp_path):
 
     jobs.run_foreach_users(spark, src, action, str(tmp_path / "ckpt")).awaitTermination()
     assert calls.value == transforms.foreach_users(spark, data_dir("sf0.001")).count()
+
+
+def test_stateful_reconciliation_stream_matches_batch_across_batches(spark, tmp_path):
+    base = data_dir("sf0.001")
+    users_in, orders_in = tmp_path / "users-in", tmp_path / "orders-in"
+    full_u = spark.read.parquet(f"{base}/user_log.parquet")
+    full_o = spark.read.parquet(f"{base}/order_log.parquet")
+    split = full_u.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    out, ckpt = str(tmp_path / "pairs"), str(tmp_path / "ckpt")
+    # Two rounds of input files; waiting records must survive between them in the keyed state.
+    for first in (True, False):
+        cond = (F.col("received_at") < split) if first else (F.col("received_at") >= split)
+        full_u.filter(cond).coalesce(1).write.mode("append").parquet(str(users_in))
+        full_o.filter(cond).coalesce(1).write.mode("append").parquet(str(orders_in))
+        jobs.run_reconciliation(spark, str(users_in), str(orders_in), out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    exp = joins.reconcile_customers_orders(spark, base)
+    assert rows_of_spark(got.select(*exp.columns)) == rows_of_spark(exp)
