@@ -36,15 +36,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     It is read from the session.  Only when the setting is missing, as in a
     local test, a folder of this run is made under the system's temporary
-    folder and recorded in the session.
+    folder.  The Spark context's checkpoint folder is set once, under it.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         import tempfile
 
         root = tempfile.mkdtemp(prefix="logtide-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            pass
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
