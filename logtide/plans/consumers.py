@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import header_text
+from logtide.operators.ordered import Scan, running
 from logtide.sources.logs import EAST, distinct_records, flat_user, read_table, users
 
 # The per-record caller runs in Python workers; shipping this module by value
@@ -228,3 +229,47 @@ SELECT tp.txn_id, sum(n)::BIGINT AS records, list_sort(list_distinct(list(topic)
        CASE WHEN coalesce(any_value(k.markers), 0) = 0 THEN 'OPEN' WHEN any_value(k.ab) THEN 'ABORT' ELSE 'COMMIT' END AS outcome
 FROM tp LEFT JOIN k USING (txn_id) GROUP BY tp.txn_id
 """
+
+
+LOGS_WITH_ARRIVAL = ["user_log", "order_log"]
+
+
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag at every commit: the log-end offset when the commit was made, minus the committed position.
+
+    For each commit on a topic with broker arrival times, the end offset is
+    1 plus the greatest offset of that topic partition received at or
+    before the commit time (0 when none).  It is a running maximum per topic
+    partition over log positions and commits in time order, with log
+    positions first at equal times; positions are pre-aggregated per
+    arrival instant before the scan.
+    """
+    pos = None
+    for name in LOGS_WITH_ARRIVAL:
+        part = read_table(spark, folder, name).groupBy("topic", "partition", F.col("received_at").alias("t")).agg(
+            F.max("offset").alias("m")
+        )
+        pos = part if pos is None else pos.unionByName(part)
+    topics = pos.select("topic").distinct()
+    commits = read_table(spark, folder, "offset_commits").join(topics, "topic", "left_semi")
+    rows = pos.select("topic", "partition", "t", F.lit(0).alias("side"), "m", *[
+        F.lit(None).cast(t).alias(c) for c, t in [("group_id", "string"), ("committed_offset", "bigint")]
+    ]).unionByName(commits.select(
+        "topic", "partition", F.col("commit_time").alias("t"), F.lit(1).alias("side"),
+        F.lit(None).cast("bigint").alias("m"), "group_id", "committed_offset",
+    ))
+    scanned = running(rows, ["topic", "partition"], ["t", "side"], [Scan("__end", "max", F.col("m"))])
+    out = scanned.filter(F.col("side") == 1).withColumn("end_offset", F.coalesce(F.col("__end") + 1, F.lit(0).cast("long")))
+    return out.select("group_id", "topic", "partition", F.col("t").alias("commit_time"), "committed_offset", "end_offset",
+                      (F.col("end_offset") - F.col("committed_offset")).alias("lag"))
+
+
+CONSUMER_LAG_HISTORY_SQL = """
+WITH p AS (SELECT topic, "partition", received_at, "offset" FROM user_log
+           UNION ALL SELECT topic, "partition", received_at, "offset" FROM order_log),
+e AS (SELECT c.group_id, c.topic, c."partition", c.commit_time, c.committed_offset,
+             coalesce((SELECT max(p."offset") + 1 FROM p WHERE p.topic = c.topic AND p."partition" = c."partition"
+                        AND p.received_at <= c.commit_time), 0) AS end_offset
+      FROM offset_commits c WHERE c.topic IN (SELECT topic FROM p))
+SELECT group_id, topic, "partition", commit_time, committed_offset, end_offset, end_offset - committed_offset AS lag FROM e
+"""
