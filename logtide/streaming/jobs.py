@@ -325,3 +325,31 @@ def run_reconciliation(
     return _start(pairs, checkpoint, once, "reconciliation").format("parquet").option("path", output_path).outputMode(
         "append"
     ).start()
+
+
+def run_latest_by_key(
+    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Keep the last user value written per record key, as a changelog of the keys each batch changed.
+
+    An update-mode aggregation holds one row per key in the state store;
+    each micro-batch writes its changed keys to a folder named by its batch
+    id.  A tombstone shows as a change to a null value, which deletes the
+    key.  :func:`read_latest_table` resolves the current table.
+    """
+    recs = record_stream(spark, input_path).filter(F.col("key").isNotNull())
+    payload = F.struct(F.col("value").isNull().alias("deleted"), "value", "topic", "partition", "offset", "timestamp")
+    latest = recs.groupBy("key").agg(F.max_by(payload, F.struct(*[F.col(c) for c in ARRIVAL])).alias("latest"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("key", "latest.*").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+            _batch_folder(output_path, batch_id))
+
+    return _start(latest, checkpoint, once, "latest-by-key").outputMode("update").foreachBatch(write).start()
+
+
+def read_latest_table(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current latest-value table from the changelog of :func:`run_latest_by_key`: last change per key, deletes removed."""
+    changes = spark.read.parquet(output_path)
+    last = changes.groupBy("key").agg(F.max_by(F.struct(*[c for c in changes.columns if c != "key"]), "batch_id").alias("l"))
+    return last.filter(~F.col("l.deleted")).select("key", "l.*").drop("deleted", "batch_id")

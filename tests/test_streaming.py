@@ -7,7 +7,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
-from logtide.plans import aggregates, errors, joins, transforms
+from logtide.plans import aggregates, errors, joins, tables, transforms
 from logtide.streaming import jobs
 
 
@@ -149,3 +149,17 @@ def test_stateful_reconciliation_stream_matches_batch_across_batches(spark, tmp_
     got = spark.read.parquet(out)
     exp = joins.reconcile_customers_orders(spark, base)
     assert rows_of_spark(got.select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_latest_table_stream_matches_batch_after_two_rounds(spark, tmp_path):
+    full = spark.read.parquet(f"{data_dir('sf0.001')}/user_log.parquet")
+    split = full.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "changes"), str(tmp_path / "ckpt")
+    for cond in (F.col("received_at") < split, F.col("received_at") >= split):
+        full.filter(cond).coalesce(1).write.mode("append").parquet(src)
+        jobs.run_latest_by_key(spark, src, out, ckpt).awaitTermination()
+    table = jobs.read_latest_table(spark, out).select(
+        "key", "topic", "partition", "offset", *[F.col(f"value.{f}").alias(f) for f in ("id", "first_name", "last_name", "nationality", "birth_date")]
+    )
+    exp = tables.latest_user_by_key(spark, data_dir("sf0.001"))
+    assert rows_of_spark(table.select(*exp.columns)) == rows_of_spark(exp)
