@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import bucket, millis
-from logtide.operators.lineage import materialize
 from logtide.operators.ordered import Scan, neighbours, running
 
 
@@ -165,7 +164,6 @@ def reconcile(df: DataFrame, key: str, order: list[str], side: str, payload: Col
     df = running(df, [key], order, [Scan("__last", "max", last, inclusive=False), Scan("__idx", "sum", F.lit(1))])
     df = df.withColumn("__prev", F.col("__last.c")).drop("__last")
     df = df.withColumn("__marked", F.col("__prev").isNotNull() & (F.col("__prev.side") != F.col(side)))
-    df = materialize(df)
     df = running(df, [key], order, [Scan("__head", "max", F.when(~F.col("__marked"), F.col("__idx")))])
     paired = F.col("__marked") & (F.pmod(F.col("__idx") - F.col("__head"), F.lit(2)) == 1)
     return (

@@ -58,6 +58,26 @@ class Scan:
     inclusive: bool = True
 
 
+HOT_KEY_ROWS = 100_000
+"""Keys with more rows than this take the block decomposition; the others one window per key."""
+
+MAX_HOT_KEYS = 200_000
+"""Hot keys are broadcast; there are at most rows / HOT_KEY_ROWS of them, and above this many, every key takes blocks."""
+
+
+def _plain_running(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
+    """Running aggregates with one window per key: for keys whose row count is known to be small."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df
+    for s in scans:
+        frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if s.inclusive else -1)
+        val = _AGG[s.kind](s.expr).over(frame)
+        if s.kind == "sum":
+            val = F.coalesce(val, F.lit(0)).cast("long")
+        out = out.withColumn(s.name, val)
+    return out
+
+
 def running(
     df: DataFrame,
     keys: list[str],
@@ -65,14 +85,40 @@ def running(
     scans: list[Scan],
     block_ms: int = 1_000,
     super_ms: int = 3_600_000,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add running aggregates per key in the order given by ``order``.
 
     ``order[0]`` must be a timestamp column (the arrival time); the other
     columns break ties.  Null ``expr`` values are ignored, as in SQL.
+
+    With ``hot_key_rows``, rows are counted per key first (a shuffle of the
+    keys alone, combined map-side).  Keys above the threshold are hot: at
+    most rows / ``hot_key_rows`` of them, broadcast after a size check, and
+    they take the block decomposition.  The other keys take one window per
+    key, whose partitions are bounded by the threshold.
     """
     if super_ms % block_ms:
         raise ValueError("super_ms must be a multiple of block_ms")
+    if keys and hot_key_rows:
+        from logtide.operators.joins import small_enough
+        from logtide.operators.lineage import materialize
+
+        # The input is read three times (counts, cold keys, hot keys): write it once.
+        df = materialize(df)
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+        hot = counts.filter(F.col("__n") > hot_key_rows).select(*keys)
+        if small_enough(hot, MAX_HOT_KEYS):
+            hot = F.broadcast(hot)
+            cold = _plain_running(df.join(hot, keys, "left_anti"), keys, order, scans)
+            warm = running(df.join(hot, keys, "left_semi"), keys, order, scans, block_ms, super_ms, hot_key_rows=None)
+            return cold.unionByName(warm)
+    return _blocked_running(df, keys, order, scans, block_ms, super_ms)
+
+
+def _blocked_running(
+    df: DataFrame, keys: list[str], order: list[str], scans: list[Scan], block_ms: int, super_ms: int
+) -> DataFrame:
     time_col = order[0]
     b0, b1 = "__blk", "__sup"
     rows = df.withColumn(b0, bucket(time_col, block_ms))

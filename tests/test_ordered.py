@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from logtide.operators.ordered import Scan, neighbours, running, stream_time
@@ -33,7 +34,9 @@ def _struct_key(t):
     return (t[0] is not None, t[0] if t[0] is not None else 0, t[1])
 
 
-def test_scans_match_replay(spark):
+@pytest.mark.parametrize("hot_key_rows", [None, 10**6, 1000])
+def test_scans_match_replay(spark, hot_key_rows):
+    """Blocks for every key, one window for every key, and a mix of the two."""
     rows = _rows()
     df = spark.createDataFrame(rows, "k string, received_at timestamp, topic string, partition int, offset long, timestamp timestamp, v int")
     out = running(
@@ -47,6 +50,7 @@ def test_scans_match_replay(spark):
         ],
         block_ms=1000,
         super_ms=3_600_000,
+        hot_key_rows=hot_key_rows,
     )
     out = neighbours(out, ["k"], ORDER, F.struct("offset", "v"), block_ms=1000)
     out = stream_time(out, before="st_prev")
