@@ -81,7 +81,8 @@ def table_versions(changes: DataFrame, key: str, order: list[str], value: Column
     v = changes.select(
         F.col(key).alias("key"), *[F.col(c) for c in order if c != key], F.struct(value.alias("v")).alias("version")
     )
-    v = neighbours(v, ["key"], order, F.struct(F.col(time_col).alias("t")), prev=None, next="__next")
+    # Only used on tables that passed the size check, so no key is hot.
+    v = neighbours(v, ["key"], order, F.struct(F.col(time_col).alias("t")), prev=None, next="__next", hot_key_rows=None)
     return v.select("key", F.col(time_col).alias("valid_from"), F.col("__next.t").alias("valid_to"), "version")
 
 

@@ -167,12 +167,31 @@ def neighbours(
     prev: str | None = "prev",
     next: str | None = "next",
     block_ms: int = 1_000,
+    hot_key_rows: int | None = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add the ``value`` of the previous and/or next row of the same key in order.
 
     ``value`` should be a non-null struct so that "no neighbour" (null) can be
-    told apart from a neighbour whose fields are null.
+    told apart from a neighbour whose fields are null.  Keys are split by
+    size as in :func:`running`: small keys take one window per key, hot keys
+    the block decomposition.
     """
+    if keys and hot_key_rows:
+        from logtide.operators.joins import small_enough
+        from logtide.operators.lineage import materialize
+
+        df = materialize(df)
+        hot = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > hot_key_rows).select(*keys)
+        if small_enough(hot, MAX_HOT_KEYS):
+            hot = F.broadcast(hot)
+            cold = df.join(hot, keys, "left_anti").withColumn("__v", value)
+            w = Window.partitionBy(*keys).orderBy(*order)
+            if prev:
+                cold = cold.withColumn(prev, F.lag("__v").over(w))
+            if next:
+                cold = cold.withColumn(next, F.lead("__v").over(w))
+            warm = neighbours(df.join(hot, keys, "left_semi"), keys, order, value, prev, next, block_ms, hot_key_rows=None)
+            return cold.drop("__v").unionByName(warm)
     time_col = order[0]
     b0 = "__blk"
     ordkey = F.struct(*[F.col(c) for c in order])

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import bucket
-from logtide.operators.lineage import materialize
 from logtide.operators.ordered import neighbours
 
 
@@ -53,7 +52,6 @@ def version_history(
     v = F.col(value)
     starts = v.isNotNull() & (F.col("__prev").isNull() | F.col("__prev.v").isNull() | ~F.col("__prev.v").eqNullSafe(v))
     events = prev.withColumn("__start", starts).filter(F.col("__start") | v.isNull()).drop("__prev")
-    events = materialize(events)
     events = neighbours(events, [key], order, F.struct(F.col(time_col).alias("t")), prev=None, next="__close")
     return events.filter("__start").withColumn("valid_from", F.col(time_col)).withColumn(
         "valid_to", F.col("__close.t")

@@ -52,7 +52,7 @@ def test_scans_match_replay(spark, hot_key_rows):
         super_ms=3_600_000,
         hot_key_rows=hot_key_rows,
     )
-    out = neighbours(out, ["k"], ORDER, F.struct("offset", "v"), block_ms=1000)
+    out = neighbours(out, ["k"], ORDER, F.struct("offset", "v"), block_ms=1000, hot_key_rows=hot_key_rows)
     out = stream_time(out, before="st_prev")
     got = {r["offset"]: r for r in out.collect()}
 
