@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    DataType,
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -203,14 +205,33 @@ def distinct_records(df: DataFrame, watermark: str | None = None, time_col: str
     """One row per record position.
 
     Rows equal in (topic, partition, offset) are exact copies, so keeping any
-    one of them is exact.  In batch this is a hash aggregate on the position
-    with map-side combine; its keys are evenly spread, whatever the key skew
-    of the records.  On a stream, pass ``watermark`` so that the state of
-    seen positions is bounded.
+    one of them is exact, and so is dropping rows equal in every column.  In
+    batch that is a hash aggregate over the projected columns with map-side
+    combine: ``dropDuplicates`` on the position alone keeps ``first()`` of the
+    other columns, which cannot use the hash aggregate for strings and binary
+    and sorts each partition twice.  The shuffle keys include the position,
+    so they stay evenly spread whatever the key skew of the records.  Map
+    columns cannot be grouped; such a frame keeps the position form.  On a
+    stream, pass ``watermark`` so that the state of seen positions is bounded.
     """
-    if df.isStreaming and watermark:
-        return df.withWatermark(time_col, watermark).dropDuplicatesWithinWatermark(POSITION)
-    return df.dropDuplicates(POSITION)
+    if df.isStreaming:
+        if watermark:
+            return df.withWatermark(time_col, watermark).dropDuplicatesWithinWatermark(POSITION)
+        return df.dropDuplicates(POSITION)
+    if _has_map(df.schema):
+        return df.dropDuplicates(POSITION)
+    return df.distinct()
+
+
+def _has_map(dtype: DataType) -> bool:
+    """Whether ``dtype`` holds a map anywhere, which rules it out as a grouping key."""
+    if isinstance(dtype, MapType):
+        return True
+    if isinstance(dtype, StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, ArrayType):
+        return _has_map(dtype.elementType)
+    return False
 
 
 def only_topics(df: DataFrame, *topics: str) -> DataFrame:
