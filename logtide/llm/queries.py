@@ -28,9 +28,8 @@ def id_remainder(column: str, divisor: int) -> Column:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count per document, with digests of its token ids and of the bytes they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks)
-    decoded = byte_bpe.decode(spark, F.col("ids"), ranks)
-    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks, decoded_col="decoded")
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def count_document_tokens(spark: SparkSession, folder: str, limit: int = 512) -> DataFrame:

@@ -74,11 +74,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             known.update(zip(new, (len(e) for e in library.encode_batch_fast(new, add_special_tokens=False))))
             yield np.array([(known[w], len(w.encode())) for w in words], np.int64)
 
-    def build(answers: dict[int, Any], buckets: int, ids: list[Any], lengths: np.ndarray, numbers: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def build(answers: dict[int, Any], bucket_of: np.ndarray, ids: list[Any], lengths: np.ndarray, numbers: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
         document = np.repeat(np.arange(len(ids)), lengths)
         sums = []
         for column in (1, 0):
-            each = exchange.table({b: a[:, column] for b, a in answers.items()}, buckets)
+            each = exchange.table({b: a[:, column] for b, a in answers.items()}, bucket_of)
             sums.append(np.bincount(document, each[numbers] * times, len(ids)).astype(np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(ids, id_type), *map(pa.array, sums)], [id_col, "n_bytes", "n_tokens"])
 

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 #: Characters of text in a block.  A block and its distinct words are held in one task's memory.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 25
 WORDS, DOCUMENTS = 0, 1
 PACKED = pa.schema([("target", pa.int64()), ("block", pa.int64()), ("kind", pa.int32()), ("bucket", pa.int32()), ("counted", pa.int64()), ("payload", pa.binary())])
 
@@ -55,7 +55,7 @@ def _planes(numbers: np.ndarray) -> list[bytes]:
 
 
 def _numbers(planes: list[bytes]) -> np.ndarray:
-    return np.stack([np.frombuffer(p, "u1") for p in planes], axis=1).copy().view("<u4").ravel().astype(np.int64)
+    return np.stack([np.frombuffer(p, "u1") for p in planes], axis=1).view("<u4").ravel()
 
 
 def column_type(df: DataFrame, column: str) -> tuple[str, pa.DataType]:
@@ -77,38 +77,37 @@ class _Block:
 
     def add(self, doc_id: Any, text: str | None, words: list[str], counted: bool) -> None:
         self.ids.append(doc_id)
-        self.sequences.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
+        self.sequences.append(np.fromiter(map(self.number.__getitem__, words), np.int32, len(words)))
         self.counted.append(counted)
         self.chars += len(text or "") + 100
 
     def rows(self, block: int, buckets: int, ordered: bool) -> Iterator[dict[str, Any]]:
         """One row per word bucket, then one with the documents.
 
-        Word r of bucket b, in order of frequency, gets number r * buckets + b,
-        so frequent words have small numbers and a bucket's answers are every
-        buckets-th entry of the block's table.
+        Words are numbered by frequency, because small numbers compress well.
+        The bucket of each number goes with the documents, so that the
+        answers, which come bucket by bucket, find their places.
         """
         lengths = np.array([len(s) for s in self.sequences], np.int64)
-        flat = np.concatenate([*self.sequences, np.empty(0, np.int64)])
+        flat = np.concatenate([*self.sequences, np.empty(0, np.int32)])
         size = len(self.number)
-        uses = np.bincount(flat, minlength=size)
+        order = np.argsort(-np.bincount(flat, minlength=size), kind="stable")
         seen = np.bincount(flat[np.repeat(np.array(self.counted, bool), lengths)], minlength=size)
         words = list(self.number)
-        members: list[list[int]] = [[] for _ in range(buckets)]
-        renumber = np.empty(size, np.int64)
-        for i in np.argsort(-uses, kind="stable").tolist():
-            b = crc32(words[i].encode("utf-8", "surrogatepass")) % buckets
-            renumber[i] = len(members[b]) * buckets + b
-            members[b].append(i)
-        for b, own in enumerate(members):
-            if own:
-                yield {"target": b, "block": block, "kind": WORDS, "bucket": b, "counted": int(seen[own].sum()), "payload": dump(([words[i] for i in own], seen[own]))}
-        numbers, times = renumber[flat], None
+        bucket_of = np.fromiter((crc32(words[i].encode("utf-8", "surrogatepass")) % buckets for i in order.tolist()), np.min_scalar_type(buckets), size)
+        by_bucket = np.argsort(bucket_of, kind="stable")
+        ends = np.cumsum(np.bincount(bucket_of, minlength=buckets))
+        for b, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+            if end > start:
+                own = order[by_bucket[start:end]]
+                yield {"target": b, "block": block, "kind": WORDS, "bucket": b, "counted": int(seen[own].sum()), "payload": dump(([words[i] for i in own.tolist()], seen[own]))}
+        number = np.empty(size, np.uint32)
+        number[order] = np.arange(size)
+        numbers, times = number[flat], None
         if not ordered:
-            width = int(renumber.max(initial=0)) + 1
-            pairs, times = np.unique(np.repeat(np.arange(len(lengths)), lengths) * width + numbers, return_counts=True)
-            numbers, lengths = pairs % width, np.bincount(pairs // width, minlength=len(lengths))
-        payload = dump((self.ids, lengths, _planes(numbers), None if times is None else _planes(times)))
+            pairs, times = np.unique(np.repeat(np.arange(len(lengths)), lengths) * max(size, 1) + numbers, return_counts=True)
+            numbers, lengths = pairs % max(size, 1), np.bincount(pairs // max(size, 1), minlength=len(lengths))
+        payload = dump((self.ids, lengths, bucket_of, _planes(numbers), None if times is None else _planes(times)))
         yield {"target": block, "block": block, "kind": DOCUMENTS, "bucket": -1, "counted": 0, "payload": payload}
 
 
@@ -193,8 +192,8 @@ def resolve(packed: DataFrame, answer: Callable[[Reader], Iterator[Any]]) -> Dat
     return _by_bucket(packed).mapInArrow(run, packed.schema)
 
 
-#: Rebuilds documents: (answers by bucket, number of buckets, ids, lengths, word numbers, frequencies) to record batches.
-Builder = Callable[[dict[int, Any], int, list[Any], np.ndarray, np.ndarray, np.ndarray | None], Iterator[pa.RecordBatch]]
+#: Rebuilds documents: (answers by bucket, bucket of each word number, ids, lengths, word numbers, frequencies) to record batches.
+Builder = Callable[[dict[int, Any], np.ndarray, list[Any], np.ndarray, np.ndarray, np.ndarray | None], Iterator[pa.RecordBatch]]
 
 
 def assemble(resolved: DataFrame, build: Builder, ddl: str) -> DataFrame:
@@ -211,22 +210,22 @@ def assemble(resolved: DataFrame, build: Builder, ddl: str) -> DataFrame:
                 if kind == WORDS:
                     answers[bucket] = load(payload)
                 else:
-                    ids, lengths, numbers, times = load(payload)
-                    yield from build(answers, buckets, ids, lengths, _numbers(numbers), None if times is None else _numbers(times))
+                    ids, lengths, bucket_of, numbers, times = load(payload)
+                    yield from build(answers, bucket_of, ids, lengths, _numbers(numbers), None if times is None else _numbers(times))
 
     dealt = resolved.repartition(buckets, "block").sortWithinPartitions("block", "kind")
     return dealt.select("block", "kind", "bucket", "payload").mapInArrow(run, ddl)
 
 
-def table(answers: dict[int, np.ndarray], buckets: int) -> np.ndarray:
+def table(answers: dict[int, np.ndarray], bucket_of: np.ndarray) -> np.ndarray:
     """Per-bucket answers, one number per word, as one array indexed by word number."""
-    out = np.zeros(max((len(a) for a in answers.values()), default=0) * buckets, np.int64)
-    for b, a in answers.items():
-        out[b : b + len(a) * buckets : buckets] = a
+    out = np.zeros(len(bucket_of), np.int64)
+    if answers:
+        out[np.argsort(bucket_of, kind="stable")] = np.concatenate([answers[b] for b in sorted(answers)])
     return out
 
 
-def chunks(lengths: np.ndarray, most: int = 1 << 20) -> Iterator[tuple[int, int, int, int]]:
+def chunks(lengths: np.ndarray, most: int = 1 << 18) -> Iterator[tuple[int, int, int, int]]:
     """Runs of documents with about ``most`` words: (first document, end, first word, end)."""
     ends = np.cumsum(lengths)
     start = begin = 0
