@@ -103,14 +103,18 @@ def identify(spark: SparkSession, text: Column, model: Model) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         model, number = shared.value, defaultdict()
         number.default_factory = number.__len__
-        found = [LETTERS.findall((text or "").lower()) for text in texts]
-        flat = np.fromiter((number[w] for words in found for w in words), np.int64)
-        document = np.repeat(np.arange(len(found)), [len(words) for words in found])
+        words, has_letter = [], []
+        for text in texts:
+            found = LETTERS.findall((text or "").lower())
+            has_letter.append(any(c.isalpha() for w in found for c in w))
+            words.append(np.fromiter(map(number.__getitem__, found), np.int32, len(found)))
+        flat = np.concatenate([*words, np.empty(0, np.int32)])
+        document = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) for w in words])
         scores = model.score_words(list(number))
-        total = np.stack([np.zeros(len(found)), *(np.bincount(document, column[flat], len(found)) for column in scores.T)], axis=1)[:, 1:]
+        total = np.stack([np.zeros(len(words)), *(np.bincount(document, column[flat], len(words)) for column in scores.T)], axis=1)[:, 1:]
         rows = []
-        for words, likelihood in zip(found, total):
-            if not model.languages or not any(c.isalpha() for w in words for c in w):
+        for known, likelihood in zip(has_letter, total):
+            if not known or not model.languages:
                 rows.append((UNKNOWN, 0.0))
             else:
                 best = int(likelihood.argmax())
