@@ -16,8 +16,9 @@ AS_OF = date(2026, 3, 4)
 
 
 def _counted(spark: SparkSession, folder: str, fields: list[str] | None = None) -> DataFrame:
-    df = users(spark, folder, fields=fields)
-    return df.filter(F.col("value").isNotNull() & F.col("value.nationality").isNotNull())
+    df = read_table(spark, folder, "user_log", fields=fields)
+    df = df.filter(F.col("value").isNotNull() & F.col("value.nationality").isNotNull())
+    return distinct_records(df, "received_at", "value")
 
 
 def count_users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +184,7 @@ WINDOW_MS = 5 * MINUTE_MS
 
 def order_items_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences and orders per item in 5-minute tumbling windows of order time."""
-    orders = distinct_records(read_table(spark, folder, "order_log")).filter(F.col("value").isNotNull())
+    orders = distinct_records(read_table(spark, folder, "order_log", fields=["items"]), "timestamp", "value").filter(F.col("value").isNotNull())
     items = F.col("value.items")
     per_order = orders.select(
         floor_to("timestamp", WINDOW_MS).alias("window_start"),
@@ -217,7 +218,7 @@ FROM e GROUP BY window_start, item
 
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and hour of arrival, how far producer timestamps trail broker arrival."""
-    df = distinct_records(read_table(spark, folder, "user_log"))
+    df = distinct_records(read_table(spark, folder, "user_log"), "received_at", "timestamp")
     df = df.select("topic", floor_to("received_at", HOUR_MS).alias("hour_start"), (millis("received_at") - millis("timestamp")).alias("d"))
     return df.groupBy("topic", "hour_start").agg(
         F.count(F.lit(1)).alias("records"),
@@ -242,10 +243,11 @@ FROM u GROUP BY topic, hour_start
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: records, tombstones, null keys, distinct keys and the heaviest key."""
-    df = distinct_records(read_table(spark, folder, "user_log"))
+    df = read_table(spark, folder, "user_log").withColumn("tombstone", F.col("value").isNull())
+    df = distinct_records(df, "key", "tombstone")
     per_key = df.groupBy("topic", "partition", "key").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tomb"),
+        F.count(F.when(F.col("tombstone"), 1)).alias("tomb"),
         F.min("offset").alias("lo"),
         F.max("offset").alias("hi"),
     )
@@ -288,7 +290,7 @@ TOP_KEYS = 10
 
 def top_keys_by_topic(spark: SparkSession, folder: str, k: int = TOP_KEYS) -> DataFrame:
     """The ``k`` keys with the most records in each user topic (ties: smaller key first)."""
-    df = distinct_records(read_table(spark, folder, "user_log")).filter(F.col("key").isNotNull())
+    df = distinct_records(read_table(spark, folder, "user_log").filter(F.col("key").isNotNull()), "key")
     counts = df.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     w = Window.partitionBy("topic").orderBy(F.col("records").desc(), F.col("key").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)

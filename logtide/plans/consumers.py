@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.columns import header_text
 from logtide.operators.ordered import Scan, running
-from logtide.sources.logs import EAST, distinct_records, flat_user, read_table, users
+from logtide.sources.logs import EAST, distinct_records, flat_user, only_topics, read_table, users
 
 # The per-record caller runs in Python workers; shipping this module by value
 # spares the workers from having the package installed.
@@ -48,27 +48,22 @@ def consume_users_incremental(spark: SparkSession, folder: str, group: str = ARC
     """Records of ``topic`` from the group's committed position per partition, from offset 0 where none exists."""
     commits = read_table(spark, folder, "offset_commits").filter((F.col("group_id") == group) & (F.col("topic") == topic))
     start = latest_commits(commits).select("topic", "partition", F.col("committed_offset").alias("__start"))
-    df = users(spark, folder, topic).join(start, ["topic", "partition"], "left")
-    df = df.filter(F.col("offset") >= F.coalesce(F.col("__start"), F.lit(0)))
+    log = only_topics(read_table(spark, folder, "user_log"), topic).join(F.broadcast(start), ["topic", "partition"], "left")
+    df = distinct_records(log.filter(F.col("offset") >= F.coalesce(F.col("__start"), F.lit(0))), "key", "value", "timestamp")
     return df.select("topic", "partition", "offset", "key", *flat_user(), "timestamp")
 
 
-def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_records(read_table(spark, folder, "message_log"))
+def _messages(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return distinct_records(read_table(spark, folder, "message_log"), *columns)
 
 
 def read_message_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger message with the UTF-8 text of its last ``id`` and ``message`` headers."""
-    df = _messages(spark, folder)
+    df = _messages(spark, folder, "key", "value", "headers")
     return df.select("topic", "partition", "offset", "key", "value",
                      header_text("headers", "id").alias("header_id"), header_text("headers", "message").alias("header_message"))
 
 
-def _with_outcome(spark: SparkSession, folder: str) -> DataFrame:
-    markers = read_table(spark, folder, "txn_markers").select(*TXN_KEY, "outcome")
-    return _messages(spark, folder).join(markers, TXN_KEY, "left")
-
-
 def read_committed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger records a read-committed consumer sees.
 
@@ -76,10 +71,14 @@ def read_committed_messages(spark: SparkSession, folder: str) -> DataFrame:
     transaction without a marker there; records at or after it are held
     back, and records of aborted transactions are hidden.
     """
-    df = _with_outcome(spark, folder)
-    open_txn = F.col("txn_id").isNotNull() & F.col("outcome").isNull()
-    stable = df.filter(open_txn).groupBy("topic", "partition").agg(F.min("offset").alias("__stable"))
-    df = df.join(stable, ["topic", "partition"], "left")
+    markers = read_table(spark, folder, "txn_markers").select(*TXN_KEY, "outcome")
+    in_txn = read_table(spark, folder, "message_log").filter(F.col("txn_id").isNotNull()).select(*TXN_KEY, "offset")
+    stable = in_txn.join(markers, TXN_KEY, "left_anti").groupBy("topic", "partition").agg(F.min("offset").alias("__stable"))
+    # Records outside a transaction have no marker to meet; a key of their own each keeps them from meeting in one task.
+    own = F.coalesce("txn_id", -1 - F.col("offset"))
+    df = _messages(spark, folder, "key", "value", "txn_id").withColumn("__txn", own)
+    df = df.join(markers.withColumnRenamed("txn_id", "__txn"), ["topic", "partition", "__txn"], "left")
+    df = df.join(F.broadcast(stable), ["topic", "partition"], "left")
     visible = (F.col("__stable").isNull() | (F.col("offset") < F.col("__stable"))) & (
         F.col("txn_id").isNull() | (F.col("outcome") == "COMMIT")
     )
@@ -104,7 +103,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction found in the ledger: records, topics, partitions, time span, markers and outcome."""
-    msgs = _messages(spark, folder).filter(F.col("txn_id").isNotNull())
+    msgs = _messages(spark, folder, "txn_id", "timestamp").filter(F.col("txn_id").isNotNull())
     per_tp = msgs.groupBy(*TXN_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1")
     )
@@ -176,18 +175,17 @@ def call_with_retry(
 
 
 def retrying_external_call(
-    spark: SparkSession, folder: str, call: Callable[[dict], str] = accept_all, ranges: int | None = None
+    spark: SparkSession, folder: str, call: Callable[[dict], str] = accept_all
 ) -> DataFrame:
     """Each user record handed to an external system in partition order, retried until accepted.
 
-    Records are range-partitioned on (topic, partition, offset) and sorted
-    within each task, so every task calls a contiguous offset range in
-    order; a topic partition larger than one range is split over tasks that
-    run in parallel.
+    All records of a topic partition go to one task, which calls them in the
+    order of their offsets, so there are as many calls at a time as topic
+    partitions.
     """
-    df = users(spark, folder).select("topic", "partition", "offset", "key")
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df = df.repartitionByRange(n, "topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset")
+    df = users(spark, folder, fields=["id"]).select("topic", "partition", "offset", "key")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.repartition(parts, "topic", "partition").sortWithinPartitions("topic", "partition", "offset")
     schema = "topic string, partition int, offset long, key string, attempts int, response string"
     return df.mapInPandas(call_with_retry(call), schema)
 

@@ -42,8 +42,9 @@ def publish_typed_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_generic_users(spark: SparkSession, folder: str, schema: list[tuple[str, str]] | None = None) -> DataFrame:
     """User records (tombstones left out) as JSON payloads of a schema given at run time."""
-    df = users(spark, folder).filter(F.col("value").isNotNull())
-    return df.select("topic", "partition", "offset", "key", user_payload(schema or GENERIC_SCHEMA).alias("payload"))
+    schema = schema or GENERIC_SCHEMA
+    df = users(spark, folder, full="biography" in (source for _, source in schema)).filter(F.col("value").isNotNull())
+    return df.select("topic", "partition", "offset", "key", user_payload(schema).alias("payload"))
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,8 +201,8 @@ def read_kafka_stream(spark: SparkSession, bootstrap: str, topics: list[str], **
     return reader.load().withColumn("key", F.col("key").cast("string"))
 
 
-def distinct_records(df: DataFrame, watermark: str | None = None, time_col: str = "received_at") -> DataFrame:
-    """One row per record position.
+def distinct_records(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per record position, with only the named ``columns`` beside the position if any are named.
 
     Rows equal in (topic, partition, offset) are exact copies, so keeping any
     one of them is exact, and so is dropping rows equal in every column.  In
@@ -211,12 +211,13 @@ def distinct_records(df: DataFrame, watermark: str | None = None, time_col: str
     other columns, which cannot use the hash aggregate for strings and binary
     and sorts each partition twice.  The shuffle keys include the position,
     so they stay evenly spread whatever the key skew of the records.  Map
-    columns cannot be grouped; such a frame keeps the position form.  On a
-    stream, pass ``watermark`` so that the state of seen positions is bounded.
+    columns cannot be grouped; such a frame keeps the position form.  A
+    stream keeps every position seen in its state: forgetting old ones would
+    mean dropping records that arrive late.
     """
+    if columns:
+        df = df.select(*POSITION, *(c for c in columns if c not in POSITION))
     if df.isStreaming:
-        if watermark:
-            return df.withWatermark(time_col, watermark).dropDuplicatesWithinWatermark(POSITION)
         return df.dropDuplicates(POSITION)
     if _has_map(df.schema):
         return df.dropDuplicates(POSITION)

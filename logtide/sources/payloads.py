@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from logtide.functions.columns import NATIONALITIES
 
-JSON_END = r"\}[ \t\n\r]*$"
-"""A JSON object's text ends with its closing brace and optional JSON white space."""
-
 USER_JSON_FIELDS = [
     ("id", "id", "bigint"),
     ("first_name", "firstName", "string"),
@@ -37,11 +34,18 @@ _JSON_TYPES = {"bigint": "BIGINT", "string": "STRING"}
 
 
 def json_object(raw: Column) -> Column:
-    """The payload parsed as a variant when it is UTF-8 text of one JSON object, else null."""
+    """The payload parsed as a variant when it is UTF-8 text of one JSON object, else null.
+
+    The parser stops after the first value and ignores what follows.  As an
+    element of a list, a second value breaks the list or lengthens it, and as
+    a field, anything after the first value hides the field behind it.
+    """
     text = raw.cast("string")
-    v = F.try_parse_json(text)
-    whole = F.is_valid_utf8(text) & text.rlike(JSON_END) & F.schema_of_variant(v).startswith("OBJECT<")
-    return F.when(whole, v)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    one = F.variant_get(listed, "$[1]", "variant").isNull() & (F.try_variant_get(closed, "$.end", "int") == 1)
+    value = F.variant_get(listed, "$[0]", "variant")
+    return F.when(F.is_valid_utf8(text) & one & F.schema_of_variant(value).startswith("OBJECT<"), value)
 
 
 def field_type(v: Column, field: str) -> Column:

@@ -2,8 +2,7 @@
 
 Each job takes an input topic-log folder, an output folder and a checkpoint
 folder.  It reads the log as a stream with its declared schema, keeps one
-row per record position (copies share their broker time, so a short
-watermark bounds the de-duplication state), applies the same record-level
+row per record position, whenever a copy arrives, applies the same record-level
 code as the batch job and writes with a checkpoint, so a stopped job
 resumes where it left off.
 
@@ -31,14 +30,6 @@ from logtide.session import run_folder
 from logtide.operators.aggregates import ordered_list
 from logtide.sources.logs import ARRIVAL, EAST, ORDER_LOG, USER_LOG, WEST, distinct_records, read_log_stream, user_struct
 
-DEDUP_WATERMARK = "1 hour"
-"""How far broker time may run backwards across input files before a record counts as late.
-
-Copies of a record share their broker time, so de-duplication needs state
-only this far back; a record whose broker time is older than the newest
-seen minus this delay is dropped as late, as Spark does for any watermark.
-"""
-
 RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "filter_users": transforms.filter_users_records,
     "branch_users": transforms.branch_users_records,
@@ -56,21 +47,16 @@ RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def record_stream(
-    spark: SparkSession,
-    path: str,
-    schema: StructType = USER_LOG,
-    max_files: int | None = None,
-    time_col: str = "received_at",
-    watermark: str = DEDUP_WATERMARK,
+    spark: SparkSession, path: str, schema: StructType = USER_LOG, max_files: int | None = None, grace: str | None = None
 ) -> DataFrame:
     """Distinct records of a log folder, read as a stream.
 
-    The watermark on ``time_col`` bounds the de-duplication state; it is
-    also the stream's event-time watermark for later stateful operators,
-    since copies of a record share both their arrival and their timestamp.
+    Copies are dropped before any watermark is set, so a record is never lost
+    for arriving late, in whatever order files come.  ``grace`` then sets the
+    event-time watermark on ``timestamp`` for the operators that follow.
     """
-    df = read_log_stream(spark, path, schema, max_files_per_trigger=max_files)
-    return distinct_records(df, watermark=watermark, time_col=time_col)
+    records = distinct_records(read_log_stream(spark, path, schema, max_files_per_trigger=max_files))
+    return records.withWatermark("timestamp", grace) if grace else records
 
 
 def _start(out: DataFrame, checkpoint: str | None, once: bool, name: str):
@@ -88,17 +74,17 @@ def run_record_job(
     checkpoint: str | None = None,
     once: bool = True,
     max_files: int | None = None,
-    late_after: str = DEDUP_WATERMARK,
 ) -> StreamingQuery:
     """Run a per-record job from :data:`RECORD_JOBS` into a Parquet topic folder.
 
     ``max_files`` caps the input files per micro-batch; a rerun on the same
-    checkpoint picks up only files that arrived since.  ``late_after`` is
-    the de-duplication watermark on broker time.
+    checkpoint picks up only files that arrived since.  The branches of
+    ``branch_users`` go to a folder each.
     """
-    recs = record_stream(spark, input_path, max_files=max_files, watermark=late_after)
+    recs = record_stream(spark, input_path, max_files=max_files)
     out = RECORD_JOBS[name](recs).drop("received_at")
-    return _start(out, checkpoint, once, name).format("parquet").option("path", output_path).outputMode("append").start()
+    writer = _start(out, checkpoint, once, name).format("parquet").option("path", output_path).outputMode("append")
+    return (writer.partitionBy("branch") if name == "branch_users" else writer).start()
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
@@ -166,6 +152,8 @@ def run_guarded_processor(
 
 WINDOW = "5 minutes"
 GRACE = "1 minute"
+JOIN_GRACE = "6 minutes"
+"""A record can find partners up to the join's span of 5 minutes behind stream time, and 1 minute of grace later."""
 
 
 def run_tumbling_lists(
@@ -179,7 +167,7 @@ def run_tumbling_lists(
     append mode, once the watermark passes its end.  Lists are in arrival
     order.
     """
-    recs = record_stream(spark, input_path, time_col="timestamp", watermark=GRACE)
+    recs = record_stream(spark, input_path, grace=GRACE)
     recs = recs.filter(F.col("value").isNotNull() & F.col("value.last_name").isNotNull())
     lists = recs.groupBy(F.window("timestamp", WINDOW).alias("w"), F.col("value.last_name").alias("last_name")).agg(
         ordered_list(user_struct(), F.struct(*[F.col(c) for c in ARRIVAL])).alias("users")
@@ -195,11 +183,11 @@ def run_interval_join(
 ) -> StreamingQuery:
     """Pairs of users-east and users-west records with equal last names at most 5 minutes apart.
 
-    A stream-stream join: both sides carry the input's watermark of one
-    minute of grace on the record timestamp, so Spark keeps each side's records in state only while a partner
+    A stream-stream join: both sides carry a watermark of the join's span
+    and one minute of grace on the record timestamp, so Spark keeps each side's records in state only while a partner
     can still arrive, and the time-range condition bounds that state.
     """
-    recs = record_stream(spark, input_path, time_col="timestamp", watermark=GRACE)
+    recs = record_stream(spark, input_path, grace=JOIN_GRACE)
     recs = recs.filter(F.col("value").isNotNull() & F.col("value.last_name").isNotNull())
 
     def side(topic: str, p: str) -> DataFrame:

@@ -126,3 +126,13 @@ def test_strict_ingest_fails_on_corrupt_record(spark):
     folder = data_dir("sf0.001")
     with pytest.raises(Exception, match="cannot decode record at users-raw-"):
         payloads.strict_user_ingest(spark, folder).collect()
+
+
+def test_text_after_the_first_object_makes_a_payload_corrupt(spark):
+    """Made-up payloads around one valid object."""
+    from logtide.sources.payloads import json_object
+
+    good = ['{"id": 1}', ' {"id": 1}\n', '{"end": 2}', "{}"]
+    bad = ['{"id": 1}{"id": 2}', '{"id": 1} junk }', '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1},"end":1}', "[1]", '{"id": 1', "", "1"]
+    rows = spark.createDataFrame([(x.encode(),) for x in good + bad], "raw binary")
+    assert [r[0] for r in rows.select(json_object(rows["raw"]).isNotNull()).collect()] == [True] * len(good) + [False] * len(bad)

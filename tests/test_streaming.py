@@ -163,3 +163,43 @@ def test_latest_table_stream_matches_batch_after_two_rounds(spark, tmp_path):
     )
     exp = tables.latest_user_by_key(spark, data_dir("sf0.001"))
     assert rows_of_spark(table.select(*exp.columns)) == rows_of_spark(exp)
+
+
+def _late_user(topic, offset, minute, hour=1):
+    """A made-up record whose producer and arrival times are the given minute of one day."""
+    from datetime import datetime
+
+    at = datetime(2026, 3, 2, hour, minute)
+    return (topic, 0, offset, str(offset), (offset, "Ada", "Fox", "FR", None, None), at, at, None)
+
+
+def _rounds(spark, tmp_path, run, rounds, out):
+    """Feed each round's records as a later file and run the job again on the same checkpoint."""
+    from logtide.sources.logs import USER_LOG
+
+    src = str(tmp_path / "late-in")
+    for rows in rounds:
+        spark.createDataFrame(rows, USER_LOG).coalesce(1).write.mode("append").parquet(src)
+        run(src, out, str(tmp_path / "late-ckpt")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def test_record_that_arrives_hours_late_is_written_once(spark, tmp_path):
+    early, late = _late_user("users-east", 1, 0, hour=6), _late_user("users-east", 2, 0, hour=11)
+    run = lambda *paths: jobs.run_record_job(spark, "uppercase_names", *paths)
+    got = _rounds(spark, tmp_path, run, [[late], [early], [late]], str(tmp_path / "out"))
+    assert sorted(r["offset"] for r in got.collect()) == [1, 2]
+
+
+def test_window_takes_late_record_until_grace_ends(spark, tmp_path):
+    rounds = [[_late_user("users-east", 1, 0), _late_user("users-east", 2, 4)], [_late_user("users-east", 3, 2)], [_late_user("users-east", 4, 30)], [_late_user("users-east", 5, 31)]]
+    run = lambda *paths: jobs.run_tumbling_lists(spark, *paths)
+    first = _rounds(spark, tmp_path, run, rounds, str(tmp_path / "out")).orderBy("window_start").first()
+    assert sorted(u["id"] for u in first["users"]) == [1, 2, 3]
+
+
+def test_interval_join_pairs_record_that_arrives_in_a_later_round(spark, tmp_path):
+    rounds = [[_late_user("users-east", 1, 4)], [_late_user("users-west", 2, 2)]]
+    run = lambda *paths: jobs.run_interval_join(spark, *paths)
+    got = _rounds(spark, tmp_path, run, rounds, str(tmp_path / "out"))
+    assert [(r["left_offset"], r["right_offset"]) for r in got.collect()] == [(1, 2)]
