@@ -54,7 +54,7 @@ class Model:
         flat = np.fromiter((i for r in rows for i in r), np.int64, int(sizes.sum()))
         word = np.repeat(np.arange(len(words)), sizes)
         sums = [np.bincount(word, column[flat], len(words)) for column in self.table.T]
-        return np.stack(sums, axis=1) / np.maximum(sizes, 1)[:, None]
+        return np.array(sums).reshape(len(sums), len(words)).T / np.maximum(sizes, 1)[:, None]
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", sample: int = SAMPLE_DOCS, most: int = MOST_WORDS) -> Model:

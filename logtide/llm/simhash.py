@@ -63,7 +63,7 @@ class BKTree:
     def __init__(self, values: np.ndarray) -> None:
         self.values = values
         self.children: dict[int, dict[int, int]] = {}
-        waiting = [np.arange(len(values))]
+        waiting = [np.arange(len(values))] if len(values) else []
         while waiting:
             node, below = waiting[-1][0], waiting.pop()[1:]
             distance = np.bitwise_count(values[below] ^ values[node])
