@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.columns import HOUR_MS, MINUTE_MS, completed_years, floor_to, millis, utc_date
 from logtide.operators.aggregates import count_by, integer_mean, ordered_list, running_count, running_first
+from logtide.operators.ordered import Scan, running
 from logtide.sources.logs import ARRIVAL, EAST, WEST, distinct_records, read_table, user_struct, users
 
 AS_OF = date(2026, 3, 4)
@@ -127,6 +128,30 @@ GROUP BY nationality
 """
 
 
+def average_age_changelog(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The running average age of the record's nationality after every record with a birth date."""
+    df = _counted(spark, folder, ["nationality", "birth_date"]).filter(F.col("value.birth_date").isNotNull())
+    df = df.select(*ARRIVAL, F.col("value.nationality").alias("nationality"), completed_years("value.birth_date", as_of).alias("age"))
+    out = running(df, ["nationality"], ARRIVAL, [Scan("user_count", "sum", F.lit(1)), Scan("age_sum", "sum", F.col("age"))])
+    return out.select(
+        "topic", "partition", "offset", "nationality", "user_count", "age_sum",
+        integer_mean(F.col("age_sum"), F.col("user_count")).alias("average_age"),
+    )
+
+
+AVERAGE_AGE_CHANGELOG_SQL = """
+SELECT topic, "partition", "offset", nationality, count(*) OVER w AS user_count, (sum(age) OVER w)::BIGINT AS age_sum,
+       floor(sum(age) OVER w / count(*) OVER w)::BIGINT AS average_age
+FROM (
+  SELECT *, value.nationality AS nationality,
+         date_sub('year', CAST(timezone('UTC', value.birth_date) AS DATE), DATE '2026-03-04') AS age
+  FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log)
+  WHERE value IS NOT NULL AND value.nationality IS NOT NULL AND value.birth_date IS NOT NULL)
+WINDOW w AS (PARTITION BY nationality ORDER BY received_at, topic, "partition", "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def _listed(df: DataFrame, order_cols: list[str]) -> DataFrame:
     return df.filter(F.col("value").isNotNull() & F.col("value.last_name").isNotNull()).select(
         F.col("value.last_name").alias("last_name"),

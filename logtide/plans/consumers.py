@@ -271,3 +271,36 @@ e AS (SELECT c.group_id, c.topic, c."partition", c.commit_time, c.committed_offs
       FROM offset_commits c WHERE c.topic IN (SELECT topic FROM p))
 SELECT group_id, topic, "partition", commit_time, committed_offset, end_offset, end_offset - committed_offset AS lag FROM e
 """
+
+
+def retry_attempts_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, retries and the longest run of retries per topic partition of a retrying consumer.
+
+    A call is a retry when the call before it in its topic partition was for
+    the same offset and failed.  Call ids give the order; read as
+    milliseconds, they split a partition with very many calls into blocks.
+    """
+    calls = read_table(spark, folder, "external_calls").select("call_id", "topic", "partition", "offset", "succeeded").distinct()
+    calls = calls.withColumn("place", F.timestamp_millis("call_id"))
+    keys = ["topic", "partition"]
+    calls = running(calls, keys, ["place"], [
+        Scan("before", "max", F.struct("place", "offset", "succeeded"), inclusive=False), Scan("number", "sum", F.lit(1)),
+    ])
+    retry = F.coalesce((F.col("before.offset") == F.col("offset")) & ~F.col("before.succeeded"), F.lit(False))
+    calls = calls.select(*keys, "place", "number", retry.alias("retry"))
+    calls = running(calls, keys, ["place"], [Scan("run_start", "max", F.when(~F.col("retry"), F.col("number")))])
+    return calls.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if("retry").alias("retries"),
+        F.max(F.col("number") - F.col("run_start")).alias("longest_retry_run"),
+    )
+
+
+RETRY_ATTEMPTS_PROFILE_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM external_calls),
+r AS (SELECT *, coalesce(lag("offset") OVER w = "offset" AND NOT lag(succeeded) OVER w, false) AS retry
+      FROM c WINDOW w AS (PARTITION BY topic, "partition" ORDER BY call_id)),
+g AS (SELECT *, count(*) FILTER (WHERE NOT retry) OVER (PARTITION BY topic, "partition" ORDER BY call_id) AS run FROM r),
+n AS (SELECT topic, "partition", run, count(*) AS calls, count(*) FILTER (WHERE retry) AS retries FROM g GROUP BY ALL)
+SELECT topic, "partition", sum(calls)::BIGINT AS calls, sum(retries)::BIGINT AS retries, max(retries) AS longest_retry_run
+FROM n GROUP BY ALL
+"""

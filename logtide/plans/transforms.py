@@ -23,7 +23,7 @@ def _flat(df: DataFrame, *lead: str, tail: list[str] | None = None) -> DataFrame
 
 
 def filter_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Users whose last name starts with S and whose first name does not start with H."""
+    """Users whose last name starts with S and whose first name starts with H."""
     return filter_users_records(users(spark, folder))
 
 
@@ -31,7 +31,7 @@ def filter_users_records(records: DataFrame) -> DataFrame:
     """As :func:`filter_users`, on given distinct records, batch or streaming."""
     df = records
     df = T.keep(df, starts_with("value.last_name", "S"))
-    df = T.drop_matching(df, starts_with("value.first_name", "H"))
+    df = T.keep(df, starts_with("value.first_name", "H"))
     return _flat(df, "topic", "partition", "offset", "key", tail=["timestamp"])
 
 
@@ -39,7 +39,7 @@ FILTER_USERS_SQL = """
 SELECT topic, "partition", "offset", key, value.id AS id, value.first_name AS first_name,
        value.last_name AS last_name, value.nationality AS nationality, value.birth_date AS birth_date, "timestamp"
 FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log)
-WHERE starts_with(value.last_name, 'S') AND NOT coalesce(starts_with(value.first_name, 'H'), false)
+WHERE starts_with(value.last_name, 'S') AND starts_with(value.first_name, 'H')
 """
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -110,7 +111,19 @@ OFFSET_COMMITS = StructType(
     ]
 )
 
-LEAN_SCHEMAS: dict[str, StructType] = {"user_log": envelope(USER_LEAN)}
+EXTERNAL_CALLS = StructType(
+    [
+        StructField("call_id", LongType()),
+        StructField("topic", StringType()),
+        StructField("partition", IntegerType()),
+        StructField("offset", LongType()),
+        StructField("called_at", TimestampType()),
+        StructField("duration_ms", LongType()),
+        StructField("succeeded", BooleanType()),
+    ]
+)
+
+LEAN_SCHEMAS: dict[str, StructType] = {"user_log": envelope(USER_LEAN), "checked_user_log": envelope(USER_LEAN)}
 """Read schemas that leave out large fields few jobs use.
 
 Position de-duplication keeps whole values, which stops Parquet's nested
@@ -119,12 +132,14 @@ column pruning; reading without the field keeps it off the scan.
 
 SCHEMAS: dict[str, StructType] = {
     "user_log": USER_LOG,
+    "checked_user_log": USER_LOG,
     "order_log": ORDER_LOG,
     "user_payloads": USER_PAYLOADS,
     "country_log": COUNTRY_LOG,
     "message_log": MESSAGE_LOG,
     "txn_markers": TXN_MARKERS,
     "offset_commits": OFFSET_COMMITS,
+    "external_calls": EXTERNAL_CALLS,
 }
 
 POSITION = ["topic", "partition", "offset"]
