@@ -24,11 +24,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from logtide.operators.errors import ErrorRule, apply_policy, route
-from logtide.plans import errors, transforms
+from logtide.operators.errors import ErrorRule, apply_policy, drop_counts, route
+from logtide.plans import errors, joins, payloads, transforms
 from logtide.session import run_folder
 from logtide.operators.aggregates import ordered_list
-from logtide.sources.logs import ARRIVAL, EAST, ORDER_LOG, USER_LOG, WEST, distinct_records, read_log_stream, user_struct
+from logtide.sources.logs import (
+    ARRIVAL,
+    COUNTRY_LOG,
+    EAST,
+    ORDER_LOG,
+    USER_LOG,
+    USER_PAYLOADS,
+    WEST,
+    distinct_records,
+    read_log,
+    read_log_stream,
+    user_struct,
+)
 
 RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "filter_users": transforms.filter_users_records,
@@ -87,6 +99,97 @@ def run_record_job(
     return (writer.partitionBy("branch") if name == "branch_users" else writer).start()
 
 
+def run_country_enrichment(
+    spark: SparkSession, users_path: str, countries_path: str, output_path: str, checkpoint: str | None = None, once: bool = True,
+    as_of_arrival: bool = True, keep_misses: bool = False,
+) -> StreamingQuery:
+    """Join each user record to its nationality's country and write it to a topic folder.
+
+    Every micro-batch reads the country log afresh, so countries that change
+    while the job runs are seen.  With ``as_of_arrival`` a record gets the
+    country as the table stood when the record arrived, so the result does
+    not depend on how the input is cut into batches; without, it gets the
+    fully loaded table of the moment and keeps its own key.  A batch that is
+    run again replaces its own folder.
+    """
+    enrich = joins.enrich_as_of_arrival if as_of_arrival else joins.enrich_from_loaded_table
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        countries = distinct_records(read_log(batch.sparkSession, countries_path, COUNTRY_LOG))
+        enrich(batch, countries, keep_misses).write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
+
+    return _start(record_stream(spark, users_path), checkpoint, once, "country-enrichment").foreachBatch(write).start()
+
+
+def run_skip_corrupt(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, checkpoint: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Decode raw user payloads; records that can't be decoded go unchanged to the quarantine folder, the rest is passed on."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        payloads.passed_payloads(kept).write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
+        payloads.quarantined_payloads(kept).filter("reason = 'corrupt'").write.mode("overwrite").parquet(
+            _batch_folder(quarantine_path, batch_id))
+        kept.unpersist()
+
+    return _start(record_stream(spark, input_path, USER_PAYLOADS), checkpoint, once, "skip-corrupt").foreachBatch(write).start()
+
+
+def run_user_loading(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str, checkpoint: str | None = None, once: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Load raw user payloads into a table of current users; records that can't be loaded go to the quarantine folder.
+
+    The keyed state holds the last good record of every key, and each
+    micro-batch writes the keys it changed; :func:`read_latest_table` gives
+    the current users.  The two queries have a checkpoint sub-folder each.
+    """
+    root = checkpoint or run_folder(spark, "user-loading")
+    records = record_stream(spark, input_path, USER_PAYLOADS)
+    good = payloads.decode_records(records).filter(F.col("key").isNotNull() & (F.col("status") != "corrupt"))
+    held = F.struct((F.col("status") == "tombstone").alias("deleted"), "topic", "partition", "offset", *payloads.USER_COLS)
+    latest = good.groupBy("key").agg(F.max_by(held, F.struct(*ARRIVAL)).alias("latest"))
+    loading = _start(latest, f"{root}/users", once, "users").outputMode("update").foreachBatch(_changelog_writer(output_path))
+    bad = _start(payloads.quarantined_payloads(records), f"{root}/quarantine", once, "quarantine").format("parquet")
+    return loading.start(), bad.option("path", quarantine_path).start()
+
+
+def run_production_guard(
+    spark: SparkSession, input_path: str, output_path: str, metrics_path: str, checkpoint: str | None = None, once: bool = True
+) -> StreamingQuery:
+    """Publish user records; those the target schema rejects or that are too large are skipped and counted by reason."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = errors.check_publishable(batch).persist()
+        written = checked.filter("status = 'written'").drop("status", "error_class", "value_bytes")
+        written.write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
+        drop_counts(checked, F.col("error_class")).write.mode("overwrite").parquet(_batch_folder(metrics_path, batch_id))
+        checked.unpersist()
+
+    return _start(record_stream(spark, input_path), checkpoint, once, "production-guard").foreachBatch(write).start()
+
+
+def run_keyed_processor(
+    spark: SparkSession, input_path: str, output_path: str, counts_path: str, checkpoint: str | None = None, once: bool = True
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Forward user records born in 1970 or later, and keep the forwarded and dropped counts per key.
+
+    The counts live in restart-safe keyed state; each micro-batch writes the
+    keys it changed, so the last row of a key holds its counts.  A null
+    value or birth date stops both queries.
+    """
+    root = checkpoint or run_folder(spark, "keyed-processor")
+    records = record_stream(spark, input_path)
+    forwarded = _start(apply_policy(records, errors.user_rules()), f"{root}/forwarded", once, "forwarded").format("parquet")
+    counts = _start(errors.processor_counts(records), f"{root}/counts", once, "counts").outputMode("update")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(counts_path, batch_id))
+
+    return forwarded.option("path", output_path).start(), counts.foreachBatch(write).start()
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id}"
 
@@ -329,11 +432,18 @@ def run_latest_by_key(
     payload = F.struct(F.col("value").isNull().alias("deleted"), "value", "topic", "partition", "offset", "timestamp")
     latest = recs.groupBy("key").agg(F.max_by(payload, F.struct(*[F.col(c) for c in ARRIVAL])).alias("latest"))
 
+    writer = _start(latest, checkpoint, once, "latest-by-key").outputMode("update")
+    return writer.foreachBatch(_changelog_writer(output_path)).start()
+
+
+def _changelog_writer(output_path: str) -> Callable[[DataFrame, int], None]:
+    """Writes the ``latest`` record of the keys that a batch changed to the batch's own folder."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select("key", "latest.*").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
             _batch_folder(output_path, batch_id))
 
-    return _start(latest, checkpoint, once, "latest-by-key").outputMode("update").foreachBatch(write).start()
+    return write
 
 
 def read_latest_table(spark: SparkSession, output_path: str) -> DataFrame:

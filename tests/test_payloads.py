@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -136,3 +137,24 @@ def test_text_after_the_first_object_makes_a_payload_corrupt(spark):
     bad = ['{"id": 1}{"id": 2}', '{"id": 1} junk }', '{"id": 1},{"id": 2}', '{"id": 1}]', '{"id": 1},"end":1}', "[1]", '{"id": 1', "", "1"]
     rows = spark.createDataFrame([(x.encode(),) for x in good + bad], "raw binary")
     assert [r[0] for r in rows.select(json_object(rows["raw"]).isNotNull()).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_schema_profile_counts_fields_as_json_reads_them(spark, scale):
+    rows = spark.read.parquet(f"{data_dir(scale)}/user_payloads.parquet").dropDuplicates(["topic", "partition", "offset"])
+    objects, found = Counter(), defaultdict(Counter)
+    for r in rows.select("value", "headers").collect():
+        obj = _object(r["value"])
+        if obj is None:
+            continue
+        named = [h["value"] for h in r["headers"] or [] if h["key"] == "schema-version"]
+        version = bytes(named[-1]).decode("utf-8", "replace") if named and named[-1] is not None else None
+        objects[version] += 1
+        for field, x in obj.items():
+            kind = {type(None): "nulls", str: "strings", bool: "booleans", int: "integers", float: "other_numbers"}.get(type(x), "nested")
+            found[version, field].update(["present", kind])
+    got = {(r["schema_version"], r["field"]): r.asDict() for r in payloads.payload_schema_profile(spark, data_dir(scale)).collect()}
+    assert got.keys() == found.keys()
+    for (version, field), counts in found.items():
+        exp = {k: counts[k] for k in ("present", "nulls", "strings", "integers", "other_numbers", "booleans", "nested")}
+        assert got[version, field] == {"schema_version": version, "field": field, "objects": objects[version], **exp}

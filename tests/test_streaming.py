@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
-from logtide.plans import aggregates, errors, joins, tables, transforms
+from logtide.plans import aggregates, errors, joins, payloads, tables, transforms
 from logtide.streaming import jobs
 
 
@@ -50,8 +51,6 @@ def test_count_changelog_ends_at_batch_counts(spark, tmp_path):
 
 
 def test_guarded_processor_stream_stops_on_untolerated_error(spark, tmp_path):
-    import pytest
-
     src = _input(tmp_path)
     q = jobs.run_guarded_processor(spark, src, str(tmp_path / "fwd"), str(tmp_path / "metrics"), str(tmp_path / "ckpt"))
     with pytest.raises(Exception, match="untolerated processing error"):
@@ -203,3 +202,63 @@ def test_interval_join_pairs_record_that_arrives_in_a_later_round(spark, tmp_pat
     run = lambda *paths: jobs.run_interval_join(spark, *paths)
     got = _rounds(spark, tmp_path, run, rounds, str(tmp_path / "out"))
     assert [(r["left_offset"], r["right_offset"]) for r in got.collect()] == [(1, 2)]
+
+
+def _in_two_rounds(spark, tmp_path, table, run):
+    """Run a job on the earlier half of a table, then on the same checkpoint once the rest has arrived."""
+    full = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+    split = full.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    src = str(tmp_path / "in")
+    for cond in (F.col("received_at") >= split, F.col("received_at") < split):
+        full.filter(cond).coalesce(1).write.mode("append").parquet(src)
+        started = run(src)
+        for query in started if isinstance(started, tuple) else (started,):
+            query.awaitTermination()
+
+
+@pytest.mark.parametrize("as_of_arrival,keep_misses,batch", [
+    (True, False, joins.enrich_users_with_country),
+    (True, True, joins.left_enrich_users_with_country),
+    (False, False, joins.enrich_users_global_country),
+    (False, True, joins.left_enrich_users_global_country),
+])
+def test_country_enrichment_stream_matches_batch(spark, tmp_path, as_of_arrival, keep_misses, batch):
+    base, out = data_dir("sf0.001"), str(tmp_path / "out")
+    _in_two_rounds(spark, tmp_path, "user_log", lambda src: jobs.run_country_enrichment(
+        spark, src, f"{base}/country_log.parquet", out, str(tmp_path / "ckpt"), as_of_arrival=as_of_arrival, keep_misses=keep_misses))
+    exp = batch(spark, base)
+    assert rows_of_spark(spark.read.parquet(out).select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_skip_corrupt_stream_passes_and_quarantines_as_in_batch(spark, tmp_path):
+    base, out, bad = data_dir("sf0.001"), str(tmp_path / "out"), str(tmp_path / "bad")
+    _in_two_rounds(spark, tmp_path, "user_payloads", lambda src: jobs.run_skip_corrupt(spark, src, out, bad, str(tmp_path / "ckpt")))
+    for path, exp in ((out, payloads.skip_corrupt_users(spark, base)), (bad, payloads.corrupt_record_report(spark, base).drop("next_offset"))):
+        assert rows_of_spark(spark.read.parquet(path).select(*exp.columns)) == rows_of_spark(exp)
+
+
+def test_user_loading_stream_matches_batch(spark, tmp_path):
+    base, out, bad = data_dir("sf0.001"), str(tmp_path / "out"), str(tmp_path / "bad")
+    _in_two_rounds(spark, tmp_path, "user_payloads", lambda src: jobs.run_user_loading(spark, src, out, bad, str(tmp_path / "ckpt")))
+    exp = payloads.load_users_from_payloads(spark, base)
+    assert rows_of_spark(jobs.read_latest_table(spark, out).select(*exp.columns)) == rows_of_spark(exp)
+    reasons = {r["reason"]: r["count"] for r in spark.read.parquet(bad).groupBy("reason").count().collect()}
+    assert reasons["corrupt"] == payloads.corrupt_record_report(spark, base).count()
+
+
+def test_production_guard_stream_writes_and_counts_as_in_batch(spark, tmp_path):
+    base, out, counts = data_dir("sf0.001"), str(tmp_path / "out"), str(tmp_path / "counts")
+    _in_two_rounds(spark, tmp_path, "user_log", lambda src: jobs.run_production_guard(spark, src, out, counts, str(tmp_path / "ckpt")))
+    position = ["topic", "partition", "offset"]
+    assert rows_of_spark(spark.read.parquet(out).select(position)) == rows_of_spark(errors.production_error_guard(spark, base).select(position))
+    total = spark.read.parquet(counts).groupBy("reason").agg(F.sum("dropped").alias("dropped"))
+    assert rows_of_spark(total) == rows_of_spark(errors.production_skip_counts(spark, base))
+
+
+def test_keyed_processor_stream_counts_as_in_batch(spark, tmp_path):
+    base, out, counts = data_dir("sf0.001"), str(tmp_path / "out"), str(tmp_path / "counts")
+    _in_two_rounds(spark, tmp_path, "checked_user_log", lambda src: jobs.run_keyed_processor(spark, src, out, counts, str(tmp_path / "ckpt")))
+    exp = errors.keyed_processor_counts(spark, base)
+    last = spark.read.parquet(counts).groupBy("key").agg(F.max_by(F.struct("forwarded", "dropped"), "batch_id").alias("n"))
+    assert rows_of_spark(last.select("key", "n.*")) == rows_of_spark(exp)
+    assert spark.read.parquet(out).count() == exp.agg(F.sum("forwarded")).first()[0]
