@@ -282,10 +282,13 @@ def run_tumbling_lists(
 
 
 def run_interval_join(
-    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
+    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True, how: str = "inner"
 ) -> StreamingQuery:
     """Pairs of users-east and users-west records with equal last names at most 5 minutes apart.
 
+    With ``how`` as ``left_outer`` or ``full_outer``, users-east records or
+    all records without a partner follow once no partner can arrive any more.
+
     A stream-stream join: both sides carry a watermark of the join's span
     and one minute of grace on the record timestamp, so Spark keeps each side's records in state only while a partner
     can still arrive, and the time-range condition bounds that state.
@@ -306,7 +309,9 @@ def run_interval_join(
         & (F.col("right_timestamp") >= F.col("left_timestamp") - F.expr(f"INTERVAL {WINDOW}"))
         & (F.col("right_timestamp") <= F.col("left_timestamp") + F.expr(f"INTERVAL {WINDOW}"))
     )
-    out = left.join(right, cond, "inner").withColumnRenamed("left_last_name", "last_name").drop("right_last_name")
+    pairs = left.join(right, cond, how)
+    last_name = F.coalesce("left_last_name", "right_last_name").alias("last_name")
+    out = pairs.select(last_name, *[c for c in pairs.columns if not c.endswith("last_name")])
     return _start(out, checkpoint, once, "interval-join").format("parquet").option("path", output_path).outputMode(
         "append"
     ).start()

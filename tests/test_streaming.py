@@ -262,3 +262,15 @@ def test_keyed_processor_stream_counts_as_in_batch(spark, tmp_path):
     last = spark.read.parquet(counts).groupBy("key").agg(F.max_by(F.struct("forwarded", "dropped"), "batch_id").alias("n"))
     assert rows_of_spark(last.select("key", "n.*")) == rows_of_spark(exp)
     assert spark.read.parquet(out).count() == exp.agg(F.sum("forwarded")).first()[0]
+
+
+@pytest.mark.parametrize("how,alone", [("left_outer", {(9, None)}), ("full_outer", {(9, None), (None, 3)})])
+def test_outer_interval_join_gives_records_without_partner_once_it_can_not_arrive(spark, tmp_path, how, alone):
+    """Made-up records: one pair, one record of each side that stays alone, and later ones that move stream time on."""
+    rounds = [
+        [_late_user("users-east", 1, 4), _late_user("users-west", 2, 6), _late_user("users-east", 9, 30)], [_late_user("users-west", 3, 50)],
+        [_late_user("users-west", 4, 0, hour=5)], [_late_user("users-west", 5, 1, hour=5)],
+    ]
+    run = lambda *paths: jobs.run_interval_join(spark, *paths, how=how)
+    got = _rounds(spark, tmp_path, run, rounds, str(tmp_path / "out"))
+    assert {(r["left_offset"], r["right_offset"]) for r in got.collect()} == {(1, 2)} | alone
