@@ -22,10 +22,14 @@ def _counted(spark: SparkSession, folder: str, fields: list[str] | None = None)
     return distinct_records(df, "received_at", "value")
 
 
+def nationality_counts(records: DataFrame) -> DataFrame:
+    """User records per nationality; tombstones and null nationalities are left out."""
+    return count_by(records.select(F.col("value.nationality").alias("nationality")).dropna(), "nationality", "user_count")
+
+
 def count_users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Final count table: user records per nationality (tombstones and null nationality left out)."""
-    df = _counted(spark, folder, ["nationality"]).select(F.col("value.nationality").alias("nationality"))
-    return count_by(df, "nationality", "user_count")
+    return nationality_counts(_counted(spark, folder, ["nationality"]))
 
 
 COUNT_USERS_BY_NATIONALITY_SQL = """
@@ -52,8 +56,8 @@ WHERE value IS NOT NULL AND value.nationality IS NOT NULL
 """
 
 
-def _oldest_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    df = _counted(spark, folder).filter(F.col("value.birth_date").isNotNull())
+def _oldest_candidates(records: DataFrame) -> DataFrame:
+    df = records.filter(F.col("value.nationality").isNotNull() & F.col("value.birth_date").isNotNull())
     return df.select(
         *ARRIVAL,
         F.col("value.nationality").alias("nationality"),
@@ -68,16 +72,20 @@ def _oldest_candidates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def oldest_user_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+def oldest_users(records: DataFrame) -> DataFrame:
     """Per nationality, the user with the earliest UTC birth date; earlier arrival wins ties."""
-    df = _oldest_candidates(spark, folder)
-    out = df.groupBy("nationality").agg(F.min("cand").alias("o"))
+    out = _oldest_candidates(records).groupBy("nationality").agg(F.min("cand").alias("o"))
     return out.select(
         "nationality",
         *[F.col(f"o.{c}").alias(c) for c in ("topic", "partition", "offset", "id", "first_name", "last_name", "birth_date")],
     )
 
 
+def oldest_user_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
+    """The oldest user of each nationality over the whole log."""
+    return oldest_users(_counted(spark, folder))
+
+
 OLDEST_USER_BY_NATIONALITY_SQL = """
 SELECT nationality, o.topic AS topic, o."partition" AS "partition", o."offset" AS "offset", o.id AS id,
        o.first_name AS first_name, o.last_name AS last_name, o.birth_date AS birth_date
@@ -94,7 +102,7 @@ FROM (
 
 def oldest_user_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """After every considered record, the oldest user so far of its nationality."""
-    df = _oldest_candidates(spark, folder)
+    df = _oldest_candidates(_counted(spark, folder))
     out = running_first(df, "nationality", ARRIVAL, F.col("cand"), "o")
     return out.select(
         "topic",
@@ -109,14 +117,18 @@ def oldest_user_changelog(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def average_age_by_nationality(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def average_ages(records: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """Average age in completed years per nationality, as an integer quotient."""
-    df = _counted(spark, folder, ["nationality", "birth_date"]).filter(F.col("value.birth_date").isNotNull())
-    df = df.select(F.col("value.nationality").alias("nationality"), completed_years("value.birth_date", as_of).alias("age"))
-    out = df.groupBy("nationality").agg(F.count(F.lit(1)).alias("user_count"), F.sum("age").cast("long").alias("age_sum"))
+    df = records.select(F.col("value.nationality").alias("nationality"), completed_years("value.birth_date", as_of).alias("age"))
+    out = df.dropna().groupBy("nationality").agg(F.count(F.lit(1)).alias("user_count"), F.sum("age").cast("long").alias("age_sum"))
     return out.withColumn("average_age", integer_mean(F.col("age_sum"), F.col("user_count")))
 
 
+def average_age_by_nationality(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The average age of each nationality over the whole log."""
+    return average_ages(_counted(spark, folder, ["nationality", "birth_date"]), as_of)
+
+
 AVERAGE_AGE_BY_NATIONALITY_SQL = """
 SELECT nationality, count(*) AS user_count, sum(age) AS age_sum, floor(sum(age) / count(*))::BIGINT AS average_age
 FROM (
@@ -161,10 +173,15 @@ def _listed(df: DataFrame, order_cols: list[str]) -> DataFrame:
     )
 
 
+def east_lists(records: DataFrame) -> DataFrame:
+    """Users of users-east in a list per last name, in arrival order."""
+    df = _listed(records.filter(F.col("topic") == EAST), ["received_at", "partition", "offset"])
+    return df.groupBy("last_name").agg(ordered_list(F.col("user"), F.col("arrival")).alias("users"))
+
+
 def users_by_last_name(spark: SparkSession, folder: str) -> DataFrame:
     """Every users-east record collected into a list per last name, in arrival order."""
-    df = _listed(users(spark, folder, EAST), ["received_at", "partition", "offset"])
-    return df.groupBy("last_name").agg(ordered_list(F.col("user"), F.col("arrival")).alias("users"))
+    return east_lists(users(spark, folder, EAST))
 
 
 USERS_BY_LAST_NAME_SQL = """

@@ -58,9 +58,23 @@ def publish_with_headers(spark: SparkSession, folder: str) -> DataFrame:
     return df.select("topic", "partition", "offset", "key", "value", headers.alias("headers"))
 
 
+def ledger_records(records: DataFrame) -> DataFrame:
+    return records.select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
 def publish_ledger_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger record, tombstones included, as appended to the output topic of the same name."""
-    return _ledger(spark, folder).select("topic", "partition", "offset", "key", "value", "timestamp")
+    return ledger_records(_ledger(spark, folder))
+
+
+def committed_orders(records: DataFrame) -> DataFrame:
+    """One row per output topic for each order; orders whose id is divisible by 3 abort and have none."""
+    df = records.filter(F.col("value").isNotNull() & F.col("value.id").isNotNull())
+    committed = df.filter(F.col("value.id") % 3 != 0)
+    out = committed.select(F.explode(F.array(*[F.lit(t) for t in ORDER_TOPICS])).alias("out_topic"),
+                           F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+                           "key", F.col("value.id").alias("order_id"))
+    return out
 
 
 def atomic_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +83,7 @@ def atomic_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
     Orders whose id is divisible by 3 abort, so neither of their records is
     visible; the others show one row per output topic.
     """
-    df = distinct_records(read_table(spark, folder, "order_log", fields=["id"]))
-    df = df.filter(F.col("value").isNotNull() & F.col("value.id").isNotNull())
-    committed = df.filter(F.col("value.id") % 3 != 0)
-    out = committed.select(F.explode(F.array(*[F.lit(t) for t in ORDER_TOPICS])).alias("out_topic"),
-                           F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-                           "key", F.col("value.id").alias("order_id"))
-    return out
+    return committed_orders(distinct_records(read_table(spark, folder, "order_log", fields=["id"])))
 
 
 def key_partition(key: Column, partitions: int, fallback: Column) -> Column:

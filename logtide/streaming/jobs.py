@@ -25,13 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logtide.operators.errors import ErrorRule, apply_policy, drop_counts, route
-from logtide.plans import errors, joins, payloads, transforms
+from logtide.plans import aggregates, errors, joins, payloads, producers, transforms
 from logtide.session import run_folder
 from logtide.operators.aggregates import ordered_list
 from logtide.sources.logs import (
     ARRIVAL,
     COUNTRY_LOG,
     EAST,
+    MESSAGE_LOG,
     ORDER_LOG,
     USER_LOG,
     USER_PAYLOADS,
@@ -54,8 +55,24 @@ RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "user_metadata": lambda r: transforms.metadata_records(r, rekey=True),
     "user_metadata_values": lambda r: transforms.metadata_records(r, rekey=False),
     "exactly_once_uppercase": lambda r: transforms.uppercase_names_records(r),
+    "atomic_publish_orders": producers.committed_orders,
+    "publish_ledger_messages": producers.ledger_records,
 }
-"""Per-record user jobs that run unchanged on a stream."""
+"""Per-record jobs that run unchanged on a stream."""
+
+INPUTS = {"atomic_publish_orders": ORDER_LOG, "publish_ledger_messages": MESSAGE_LOG}
+"""Schemas of the logs that jobs read, where that isn't the user log."""
+
+FOLDERS = {"branch_users": "branch", "atomic_publish_orders": "out_topic", "publish_ledger_messages": "topic"}
+"""Columns whose values get an output folder each."""
+
+AGGREGATE_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "count_users_by_nationality": aggregates.nationality_counts,
+    "oldest_user_by_nationality": aggregates.oldest_users,
+    "average_age_by_nationality": aggregates.average_ages,
+    "users_by_last_name": aggregates.east_lists,
+}
+"""Jobs that keep one row per group of the user log."""
 
 
 def record_stream(
@@ -90,13 +107,31 @@ def run_record_job(
     """Run a per-record job from :data:`RECORD_JOBS` into a Parquet topic folder.
 
     ``max_files`` caps the input files per micro-batch; a rerun on the same
-    checkpoint picks up only files that arrived since.  The branches of
-    ``branch_users`` go to a folder each.
+    checkpoint picks up only files that arrived since.  The jobs in
+    :data:`FOLDERS` write several topics or branches, a folder each.  The sink
+    commits all files of a micro-batch at once, so whoever reads
+    ``output_path`` with Spark sees a record in all of its topics or in none.
     """
-    recs = record_stream(spark, input_path, max_files=max_files)
+    recs = record_stream(spark, input_path, INPUTS.get(name, USER_LOG), max_files=max_files)
     out = RECORD_JOBS[name](recs).drop("received_at")
     writer = _start(out, checkpoint, once, name).format("parquet").option("path", output_path).outputMode("append")
-    return (writer.partitionBy("branch") if name == "branch_users" else writer).start()
+    return (writer.partitionBy(FOLDERS[name]) if name in FOLDERS else writer).start()
+
+
+def run_aggregate_job(
+    spark: SparkSession, name: str, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Keep an aggregate from :data:`AGGREGATE_JOBS` up to date; each micro-batch writes the groups it changed.
+
+    The last row of a group, by ``batch_id``, holds its current result.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
+
+    found = AGGREGATE_JOBS[name](record_stream(spark, input_path, max_files=max_files))
+    return _start(found, checkpoint, once, name).outputMode("update").foreachBatch(write).start()
 
 
 def run_country_enrichment(
@@ -215,13 +250,7 @@ def run_nationality_counts(
     spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
 ) -> StreamingQuery:
     """Running user count per nationality, each batch's changed counts appended as a changelog."""
-    recs = record_stream(spark, input_path).filter(F.col("value").isNotNull() & F.col("value.nationality").isNotNull())
-    counts = recs.groupBy(F.col("value.nationality").alias("nationality")).agg(F.count(F.lit(1)).alias("user_count"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
-
-    return _start(counts, checkpoint, once, "nationality-counts").outputMode("update").foreachBatch(write).start()
+    return run_aggregate_job(spark, "count_users_by_nationality", input_path, output_path, checkpoint, once)
 
 
 def run_guarded_processor(
@@ -259,11 +288,14 @@ JOIN_GRACE = "6 minutes"
 """A record can find partners up to the join's span of 5 minutes behind stream time, and 1 minute of grace later."""
 
 
-def run_tumbling_lists(
-    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True
+def run_window_lists(
+    spark: SparkSession, input_path: str, output_path: str, checkpoint: str | None = None, once: bool = True, advance: str = WINDOW
 ) -> StreamingQuery:
     """Users per last name in 5-minute event-time windows, each window written once when it closes.
 
+    With an ``advance`` shorter than the window, such as ``2 minutes``,
+    windows overlap and a record is listed in each that holds it.
+
     The watermark (set on the input) trails the largest timestamp seen by
     the grace period;
     Spark drops records older than the watermark and emits a window, in
@@ -272,11 +304,11 @@ def run_tumbling_lists(
     """
     recs = record_stream(spark, input_path, grace=GRACE)
     recs = recs.filter(F.col("value").isNotNull() & F.col("value.last_name").isNotNull())
-    lists = recs.groupBy(F.window("timestamp", WINDOW).alias("w"), F.col("value.last_name").alias("last_name")).agg(
+    lists = recs.groupBy(F.window("timestamp", WINDOW, advance).alias("w"), F.col("value.last_name").alias("last_name")).agg(
         ordered_list(user_struct(), F.struct(*[F.col(c) for c in ARRIVAL])).alias("users")
     )
     out = lists.select("last_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "users")
-    return _start(out, checkpoint, once, "tumbling-lists").format("parquet").option("path", output_path).outputMode(
+    return _start(out, checkpoint, once, "window-lists").format("parquet").option("path", output_path).outputMode(
         "append"
     ).start()
 

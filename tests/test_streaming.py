@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of_spark
-from logtide.plans import aggregates, errors, joins, payloads, tables, transforms
+from logtide.plans import aggregates, errors, joins, payloads, producers, tables, transforms
+from logtide.sources.logs import USER_LOG
 from logtide.streaming import jobs
 
 
@@ -60,7 +61,7 @@ def test_guarded_processor_stream_stops_on_untolerated_error(spark, tmp_path):
 def test_tumbling_lists_stream_emits_closed_windows_whole(spark, tmp_path):
     src = _input(tmp_path)
     out = str(tmp_path / "windows")
-    jobs.run_tumbling_lists(spark, src, out, str(tmp_path / "ckpt")).awaitTermination()
+    jobs.run_window_lists(spark, src, out, str(tmp_path / "ckpt")).awaitTermination()
     got = spark.read.parquet(out)
     # A single batch drops nothing, so each emitted window holds all its records, in arrival order.
     recs = spark.read.parquet(src).dropDuplicates(["topic", "partition", "offset"]).filter("value.last_name IS NOT NULL")
@@ -192,7 +193,7 @@ def test_record_that_arrives_hours_late_is_written_once(spark, tmp_path):
 
 def test_window_takes_late_record_until_grace_ends(spark, tmp_path):
     rounds = [[_late_user("users-east", 1, 0), _late_user("users-east", 2, 4)], [_late_user("users-east", 3, 2)], [_late_user("users-east", 4, 30)], [_late_user("users-east", 5, 31)]]
-    run = lambda *paths: jobs.run_tumbling_lists(spark, *paths)
+    run = lambda *paths: jobs.run_window_lists(spark, *paths)
     first = _rounds(spark, tmp_path, run, rounds, str(tmp_path / "out")).orderBy("window_start").first()
     assert sorted(u["id"] for u in first["users"]) == [1, 2, 3]
 
@@ -274,3 +275,51 @@ def test_outer_interval_join_gives_records_without_partner_once_it_can_not_arriv
     run = lambda *paths: jobs.run_interval_join(spark, *paths, how=how)
     got = _rounds(spark, tmp_path, run, rounds, str(tmp_path / "out"))
     assert {(r["left_offset"], r["right_offset"]) for r in got.collect()} == {(1, 2)} | alone
+
+
+def _halves(spark, tmp_path, table):
+    """A log as two files; the one with the later records is read first."""
+    src = str(tmp_path / table)
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+    middle = log.agg(F.percentile_approx("timestamp", 0.5)).first()[0]
+    log.filter(F.col("timestamp") >= middle).coalesce(1).write.parquet(src)
+    return src, log.filter(F.col("timestamp") < middle).coalesce(1)
+
+
+@pytest.mark.parametrize("name", list(jobs.AGGREGATE_JOBS))
+def test_aggregate_streams_end_at_the_batch_result(spark, tmp_path, name):
+    src, rest = _halves(spark, tmp_path, "user_log")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.run_aggregate_job(spark, name, src, out, ckpt).awaitTermination()
+    rest.write.mode("append").parquet(src)
+    jobs.run_aggregate_job(spark, name, src, out, ckpt).awaitTermination()
+    exp = getattr(aggregates, name)(spark, data_dir("sf0.001"))
+    changes = spark.read.parquet(out)
+    last = changes.groupBy(exp.columns[0]).agg(F.max_by(F.struct(*exp.columns[1:]), "batch_id").alias("l"))
+    assert rows_of_spark(last.select(exp.columns[0], "l.*")) == rows_of_spark(exp)
+
+
+@pytest.mark.parametrize("name, table", [("atomic_publish_orders", "order_log"), ("publish_ledger_messages", "message_log")])
+def test_published_topics_hold_every_record_once_after_a_restart(spark, tmp_path, name, table):
+    src, rest = _halves(spark, tmp_path, table)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.run_record_job(spark, name, src, out, ckpt).awaitTermination()
+    rest.write.mode("append").parquet(src)
+    for _ in range(2):
+        jobs.run_record_job(spark, name, src, out, ckpt).awaitTermination()
+    exp = getattr(producers, name)(spark, data_dir("sf0.001"))
+    assert rows_of_spark(spark.read.parquet(out).select(exp.columns)) == rows_of_spark(exp)
+
+
+def test_overlapping_windows_list_a_record_in_each(spark, tmp_path):
+    """Made-up users; the last record only closes the windows of the others."""
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(0, "01:03:00", "Moss"), (1, "01:04:30", "Moss"), (2, "02:00:00", "Reed")]
+    made = spark.createDataFrame(rows, "offset long, at string, name string")
+    value = F.from_json(F.to_json(F.struct(F.col("offset").alias("id"), F.col("name").alias("last_name"))), USER_LOG["value"].dataType)
+    at = F.to_timestamp(F.concat(F.lit("2026-03-02 "), "at"))
+    known = {"topic": F.lit("users-east"), "partition": F.lit(0), "offset": F.col("offset"), "value": value, "timestamp": at, "received_at": at}
+    made.select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in USER_LOG]).write.parquet(src)
+    jobs.run_window_lists(spark, src, out, str(tmp_path / "ckpt"), advance="2 minutes").awaitTermination()
+    got = spark.read.parquet(out).select(F.date_format("window_start", "HH:mm"), F.transform("users", lambda u: u["id"])).collect()
+    assert sorted(map(tuple, got)) == [("01:00", [0, 1]), ("01:02", [0, 1]), ("01:04", [1])]
