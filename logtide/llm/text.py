@@ -23,11 +23,16 @@ def sample_by_hash(docs: DataFrame, id_col: str, most: int, by: str | None = Non
     """The rows of the ``most`` ids with the smallest hash, for each value of ``by`` if given; null ids and values are left out.
 
     Only ids take part in the choice, so no text is shuffled, and the chosen
-    ids are few enough to send to every task.
+    ids are few enough to send to every task.  Hashes are spread evenly, so
+    the smallest ones lie below a bound that follows from the number of ids;
+    only about twice ``most`` ids of a value are sorted, however many it has.
+    ``by`` is for columns of few values, such as languages.
     """
     ids = docs.select(F.col(id_col).alias("_id"), (F.col(by) if by else F.lit(0)).alias("_by")).dropna().distinct()
+    bounds = ids.groupBy("_by").agg(((2 * most + 100) / F.count("*")).alias("_bound"))
+    low = ids.join(F.broadcast(bounds), "_by").filter(F.xxhash64("_id") / 2.0**64 + 0.5 <= F.col("_bound"))
     place = F.row_number().over(Window.partitionBy("_by").orderBy(F.xxhash64("_id"), "_id"))
-    chosen = ids.withColumn("_place", place).filter(F.col("_place") <= most).select("_id").distinct()
+    chosen = low.withColumn("_place", place).filter(F.col("_place") <= most).select("_id").distinct()
     return docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id"), "left_semi")
 
 
