@@ -71,7 +71,7 @@ def repartition_by_key(df: DataFrame, partitions: int, key: str = "key") -> Data
     """Redistribute by key into ``partitions`` partitions, keeping offset order within each."""
     return (
         df.withColumn("out_partition", key_partition(F.col(key), partitions))
-        .repartition(partitions, F.col("out_partition"))
+        .repartitionById(partitions, F.col("out_partition"))
         .sortWithinPartitions("topic", "partition", "offset")
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from logtide.operators.transforms import map_table_values, peek
+from logtide.operators.transforms import map_table_values, peek, repartition_by_key
 
 
 def test_peek_passes_records_and_reports_metrics(spark):
@@ -27,3 +27,9 @@ def test_scale_settings_size_tasks_by_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 409_600
     small = scale_settings(10 * 1024**2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_each_output_partition_is_one_task(spark):
+    rows = spark.range(300).select(F.col("id").cast("string").alias("key"), F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    dealt = repartition_by_key(rows, 3).select("out_partition", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(dealt) == 3 and all(r["out_partition"] == r["task"] for r in dealt)
