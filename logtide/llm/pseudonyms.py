@@ -16,6 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "[12][0-9]{3}"
+_NAME = "(?i:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sept?(?:ember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+_NUMERIC = "|".join(rf"(?:{_DAY}{mark}{_MONTH}|{_MONTH}{mark}{_DAY}){mark}{_YEAR}" for mark in ("/", "-", r"\."))
 #: What counts as personal data, in the order in which overlapping kinds win.
 KINDS = {
     "email": r"(?<![A-Za-z0-9_+.-])[A-Za-z0-9_+-]++(?:\.[A-Za-z0-9_+-]++)*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -23,6 +26,8 @@ KINDS = {
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "date": r"(?<![0-9-])[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
+    "other date": rf"(?<![A-Za-z0-9./-])(?:{_NUMERIC}|{_DAY}(?:st|nd|rd|th)?\.? (?:of )?{_NAME}\.?,? {_YEAR}|{_NAME}\.? {_DAY}(?:st|nd|rd|th)?,? {_YEAR})(?![A-Za-z0-9/-]|\.[0-9])",
+    "national phone": r"(?<![A-Za-z0-9+.(/-])(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|(?=(?:[ ()/-]{0,2}[0-9]){9})\(?0[0-9]{1,4}\)?[ /-]{1,2}[0-9]{3,8}(?:[ -][0-9]{2,5}){0,3})(?![A-Za-z0-9]|[.-][0-9])",
     "number": r"(?<![A-Za-z0-9])(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}|[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{13,19})(?![A-Za-z0-9])",
 }
 ROUNDS = 8
@@ -104,6 +109,32 @@ def _date(value: Column, key: str) -> Column:
     return F.coalesce(F.date_format(moved, "yyyy-MM-dd"), value)
 
 
+def _other_date(value: Column, key: str) -> Column:
+    """Dates with the day or the month first, or with the month's English name, in the order and with the marks they had.
+
+    Where both orders make a date, the day is read first.  A date that only
+    makes sense with the month first is moved on until that is so again,
+    which keeps it apart from all others.
+    """
+    numbers, name = F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)), F.regexp_extract(value, _NAME, 0)
+    named, one, two = name != "", F.element_at(numbers, 1), F.try_element_at(numbers, F.lit(2))
+    month_first = ~named & (two.cast("int") > 12)
+    by_name = F.ceil(F.instr(F.lit("janfebmaraprmayjunjulaugsepoctnovdec"), F.lower(F.substring(name, 1, 3))) / 3).cast("string")
+    month = F.when(named, by_name).when(month_first, one).otherwise(two)
+    day = F.when(month_first, two).otherwise(one)
+    plain = F.concat_ws("-", F.element_at(numbers, -1), F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+    again = lambda at, _: F.when(month_first & (F.substring(at, 9, 2) <= "12"), _date(at, key)).otherwise(at)
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), _date(plain, key), again).try_cast("date")
+    short = F.length(name).between(3, 4) & ~F.lower(name).isin("may", "june", "july")
+    words = F.when(short, F.date_format(moved, "MMM")).otherwise(F.date_format(moved, "MMMM"))
+    written = F.regexp_replace(F.regexp_replace(value, F.lit(_NAME), words), F.lit("(?<![0-9])[0-9]{1,2}(?:st|nd|rd|th)?(?![0-9])"), F.date_format(moved, "d"))
+    written = F.regexp_replace(written, F.lit("[0-9]{4}"), F.date_format(moved, "yyyy"))
+    mark, padded = F.regexp_extract(value, "[^0-9]", 0), (F.length(one) == 2) & (F.length(two) == 2)
+    parts = [F.when(padded, F.date_format(moved, x * 2)).otherwise(F.date_format(moved, x)) for x in "dM"]
+    ordered = F.when(month_first, F.concat_ws("/", *parts[::-1])).otherwise(F.concat_ws("/", *parts))
+    return F.coalesce(F.when(named, written).otherwise(F.concat(F.replace(ordered, F.lit("/"), mark), mark, F.date_format(moved, "yyyy"))), value)
+
+
 def _after(value: Column, start: str, key: str) -> Column:
     """Everything after the part that matches ``start`` is permuted."""
     kept = F.regexp_extract(value, start, 0)
@@ -120,10 +151,18 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_kind("address"), _address(value, key))
         .when(is_kind("phone"), _after(value, r"^\+[0-9]{1,3}?(?=[ .(-]|[0-9]{7,}$)", key))
         .when(is_kind("date"), _date(value, key))
-        .otherwise(_number(value, key))
+        .when(is_kind("other date"), _other_date(value, key))
+        .when(is_kind("national phone"), permute_text(value, key))
+        .when(is_personal(value), _number(value, key))
+        .otherwise(value)
     )
 
 
+def is_personal(value: Column) -> Column:
+    """False for long numbers with a wrong check digit: they are times, order numbers or the like, not cards."""
+    return ~value.rlike(r"^[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{1,7}$") | (check_sum(value) == 0)
+
+
 def pseudonymize(text: Column, key: str) -> Column:
     """Struct of ``text`` with every personal value replaced, and ``n_found``, their number.
 
@@ -135,6 +174,6 @@ def pseudonymize(text: Column, key: str) -> Column:
     pieces = F.split(text, pattern, -1)
     replaced = F.zip_with(found, F.slice(pieces, 2, F.size(found)), lambda value, after: F.concat(pseudonym(value, key), after))
     merged = F.concat(F.element_at(pieces, 1), F.concat_ws("", replaced))
-    changed = F.struct(F.when(F.size(found) > 0, merged).otherwise(text).alias("text"), F.size(found).cast("long").alias("n_found"))
+    changed = F.struct(F.when(F.size(found) > 0, merged).otherwise(text).alias("text"), F.size(F.filter(found, is_personal)).cast("long").alias("n_found"))
     # Every kind has one of these characters, and most texts have none, which a single look tells.
     return F.when(text.rlike("[0-9@=:]"), changed).otherwise(F.struct(text.alias("text"), F.lit(0).cast("long").alias("n_found")))
