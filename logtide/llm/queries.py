@@ -8,7 +8,22 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import byte_bpe, decontaminate, html_text, language_id, language_model, line_dedup, pseudonyms, quality, simhash, token_counts
+from logtide.llm import (
+    byte_bpe,
+    decontaminate,
+    html_text,
+    language_id,
+    language_model,
+    line_dedup,
+    phrases,
+    pseudonyms,
+    quality,
+    simhash,
+    token_counts,
+    token_files,
+    vocabulary_alignment,
+)
+from logtide.session import run_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -105,3 +120,25 @@ def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text per document without the lines that repeat an earlier one of the corpus, and how many those were."""
     found = line_dedup.remove_repeated_lines(read_table(spark, folder, "documents"), removed_col="n_removed")
     return found.select("doc_id", "text", "n_removed")
+
+
+def store_token_ids(spark: SparkSession, folder: str, end_id: int = 2) -> DataFrame:
+    """Write the corpus as token files and read them back: place, token count and checksum of the ids per document."""
+    path = f"{run_folder(spark, 'token-files')}/corpus"
+    tokenizer = token_counts.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    token_files.write_tokens(read_table(spark, folder, "documents"), tokenizer, end_id, path)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, with a digest of the groups."""
+    tokenizer = token_counts.read_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        aligned = vocabulary_alignment.align_texts(read_table(spark, folder, "documents"), tokenizer, file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, with the counts behind their scores."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"))
