@@ -34,7 +34,7 @@ from logtide.operators.lineage import materialize
 TOKEN = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+|[.,;:!?\x0A-\x0D]+")
 BREAKS = frozenset(b".,;:!?\n\v\f\r")
 #: Bytes of text whose phrases are counted together in a task's memory.
-BLOCK_BYTES = 1 << 25
+BLOCK_BYTES = 1 << 24
 #: Bits of a phrase's place in a bit set: 2**26 places are 8 MB.
 PLACE_BITS = 26
 SCORE_UNIT = 2_000_000

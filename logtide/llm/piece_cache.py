@@ -7,11 +7,30 @@ of characters, and asks the library's model for the others.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Callable
 from typing import Any
 
-#: Characters of words kept by one task; when they are reached, the cache starts anew.
-KEPT_CHARS = 1 << 23
+import regex
+
+from logtide.llm.byte_bpe import PATTERN
+
+#: Characters kept by one cache, and some more per entry; when they are reached, it starts anew.
+KEPT_CHARS = 1 << 25
+#: Text up to a space that follows something visible, or to the end.
+SEGMENT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?:\s+\Z)?|\s+")
+INNER_SPACE = re.compile(r"\s ")
+
+
+def spaced_parts(text: str) -> list[str]:
+    """``text`` after a space, cut before every space that follows something visible, without those spaces.
+
+    No pre-token of a byte-level vocabulary crosses such a place.
+    """
+    if text[:1] != " " and text[-1:] != " " and not INNER_SPACE.search(text):
+        return text.split(" ")
+    return [s[1:] for s in SEGMENT.findall(" " + text)]
 
 
 def byte_characters() -> str:
@@ -21,12 +40,6 @@ def byte_characters() -> str:
     return "".join(chr(moved.get(c, c)) for c in range(256))
 
 
-def byte_level_encoder(tokenizer: Any) -> Callable[[str], list[int]]:
-    """Encodes one pre-token by the model of a byte-level ``tokenizer``."""
-    model, characters = tokenizer.model, dict(enumerate(byte_characters()))
-    return lambda word: [t.id for t in model.tokenize(word.encode().decode("latin-1").translate(characters))]
-
-
 class Known(dict):
     """Answers of ``ask`` by word, each asked for once while the cache has room."""
 
@@ -42,3 +55,34 @@ class Known(dict):
             self.room = self.kept_chars
         self[word] = answer
         return answer
+
+
+def byte_level_encoder(tokenizer: Any) -> Callable[[str], list[int]]:
+    """Encodes a short text by the model of a byte-level ``tokenizer``, whose added tokens count as plain text."""
+    tokenize, characters = tokenizer.model.tokenize, dict(enumerate(byte_characters()))
+    known, words = Known(lambda word: [t.id for t in tokenize(word.encode().decode("latin-1").translate(characters))]), regex.compile(PATTERN).findall
+
+    def encode(text: str) -> list[int]:
+        found = words(text)
+        return known[found[0]] if len(found) == 1 else [i for w in found for i in known[w]]
+
+    return encode
+
+
+def text_encoder(tokenizer: Any) -> Callable[[str], bytes]:
+    """Encodes whole texts as packed 32-bit integers, added tokens included."""
+    encode, added = byte_level_encoder(tokenizer), {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    spaced = Known(lambda part: array("I", encode(" " + part)).tobytes())
+    around = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
+
+    def each(text: str) -> bytes:
+        if any(a in text for a in added):
+            parts = around.split(text)
+            return b"".join(array("I", [added[p]]).tobytes() if i % 2 else plain(p) for i, p in enumerate(parts))
+        return plain(text)
+
+    def plain(text: str) -> bytes:
+        first, *parts = spaced_parts(text) or [""]
+        return array("I", encode(first) if first else []).tobytes() + b"".join(map(spaced.__getitem__, parts))
+
+    return each

@@ -28,8 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.llm.piece_cache import Known, byte_level_encoder
-from logtide.llm.token_counts import splitter
+from logtide.llm.piece_cache import text_encoder
 from logtide.llm.word_exchange import column_type
 
 #: Ids in a block.
@@ -105,10 +104,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str, id_col
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        library = Tokenizer.from_str(shared.value)
-        encode_word, split = byte_level_encoder(library), splitter(shared.value)
-        added = {t.content: [i] for i, t in library.get_added_tokens_decoder().items()}
-        known = Known(lambda word: np.array(added.get(word) or encode_word(word), "<u4").tobytes())
+        encode_text = text_encoder(Tokenizer.from_str(shared.value))
         end, shard, start = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         ids: list[Any] = []
         held: list[bytes] = []
@@ -122,7 +118,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str, id_col
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids.append(doc_id)
-                held.append(b"".join([*map(known.__getitem__, split(text or "")), end]))
+                held.append(encode_text(text or "") + end)
                 size += len(held[-1]) // 4
                 if size >= RUN:
                     yield row()

@@ -21,33 +21,29 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.byte_bpe import PATTERN
-from logtide.llm.piece_cache import Known, byte_characters, byte_level_encoder
+from logtide.llm.piece_cache import byte_characters, byte_level_encoder, spaced_parts
 from logtide.llm.word_exchange import column_type
 from logtide.operators.lineage import materialize
 
-#: Text up to a space that follows something visible, or to the end.
-SEGMENT = re.compile(r"\s*\S+(?:[^\S ]\s*\S*)*(?:\s+\Z)?|\s+")
 #: Pairs of irregular groups that every task may hold; the occurrences of rarer ones are joined.
 HELD_PAIRS = 1 << 20
-#: Distinct segments that a task counts before it passes the counts on.
-COUNTED_SEGMENTS = 1 << 19
+#: Distinct parts of texts that a task keeps between batches.
+KEPT_PARTS = 3 << 17
 
-#: Groups as ids of either side, linked pairs as ``a << 32 | b``: what one segment adds to its text.
+#: Groups as ids of either side, linked pairs as ``a << 32 | b``: what one part adds to its text.
 Aligned = tuple[list[tuple[list[int], list[int]]], list[int]]
 
 
 class Aligner:
-    """Tokens of both vocabularies for one segment of a text at a time.
+    """Tokens of both vocabularies for one part of a text at a time.
 
-    The second model treats spaces as part of the word after them.  If it has
-    no piece with a space after something else, no token crosses the start of
-    a segment, and neither does one of the first, whose pattern also ends
-    words there.  Segments are then encoded as the whole text would be.
+    Texts are cut before spaces that follow something visible.  No token of
+    the first vocabulary crosses such a place, and none of the second if it
+    has no piece with a space after something else.  The parts are then
+    encoded as they would be in the whole text.
     """
 
     def __init__(self, tokenizer: str, model: bytes) -> None:
@@ -56,7 +52,7 @@ class Aligner:
         from tokenizers import Tokenizer
 
         first, self.second = Tokenizer.from_str(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.encode_word, self.words = byte_level_encoder(first), regex.compile(PATTERN)
+        self.encode = byte_level_encoder(first)
         byte_of = {c: i for i, c in enumerate(byte_characters())}
         self.bytes_a = [b""] * (1 + max(first.get_vocab(with_added_tokens=True).values()))
         for token, i in first.get_vocab(with_added_tokens=False).items():
@@ -68,14 +64,21 @@ class Aligner:
         #: The second vocabulary's id with the same bytes as each id of the first, or -1.
         self.same = np.array([usable.get(a, -1) if a else -1 for a in self.bytes_a], np.int64)
 
-    def segments(self, text: str) -> list[str]:
-        return SEGMENT.findall(" " + text) if self.cut else [" " + text]
+    def parts(self, text: str) -> list[str]:
+        """Parts that each stand for a space and what follows it."""
+        return spaced_parts(text) if self.cut else [text]
 
-    def align(self, segment: str) -> Aligned | None:
-        """Groups and links of a segment, which begins with a space; nothing if the second tokenizer changes its bytes."""
-        a, b = [i for w in self.words.findall(segment) for i in self.encode_word(w)], self.second.encode(segment[1:])
-        if b"".join(map(self.bytes_b.__getitem__, b)) != segment.encode():
+    def align_all(self, parts: list[str]) -> Iterator[Aligned | None]:
+        """Groups and links of each part; nothing if the second tokenizer changes its bytes."""
+        for part, b in zip(parts, self.second.encode(parts, num_threads=1)):
+            yield self.align(" " + part, b)
+
+    def align(self, text: str, b: list[int]) -> Aligned | None:
+        a = self.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return None
+        if len(a) == len(b) == 1:
+            return [(a, b)], [a[0] << 32 | b[0]]
         groups, links, i, j, at_a, at_b = [], [], 0, 0, 0, 0
         from_a = from_b = 0
         while i < len(a) or j < len(b):
@@ -97,27 +100,31 @@ def count_links(docs: DataFrame, tokenizer: str, model: bytes, text_col: str = "
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, model))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value)
-        known, seen = Known(aligner.align), Counter()
+        aligner, seen = Aligner(*shared.value), Counter()
+        links: dict[str, list[int] | None] = {}
 
         def row() -> pa.RecordBatch:
             regular, irregular = np.zeros(len(aligner.same), np.int64), Counter()
-            for segment, times in seen.items():
-                for pair in known[segment][1]:
-                    if aligner.same[pair >> 32] == pair & 0xFFFFFFFF:
+            same = aligner.same.tolist()
+            for part, times in seen.items():
+                for pair in links[part]:
+                    if same[pair >> 32] == pair & 0xFFFFFFFF:
                         regular[pair >> 32] += times
                     else:
                         irregular[pair] += times
-            seen.clear()
             return pa.RecordBatch.from_pydict({"regular": pa.array([regular]), "pairs": pa.array([list(irregular)], pa.list_(pa.int64())), "times": pa.array([list(irregular.values())], pa.list_(pa.int64()))})
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                segments = aligner.segments(text)
-                if None not in map(known.__getitem__, segments):
-                    seen.update(segments)
-                    if len(seen) >= COUNTED_SEGMENTS:
-                        yield row()
+            if len(links) > KEPT_PARTS:
+                yield row()
+                seen.clear()
+                links.clear()
+            texts = [*map(aligner.parts, batch.column(0).to_pylist())]
+            new = list(set().union(*texts).difference(links))
+            links.update(zip(new, (found and found[1] for found in aligner.align_all(new))))
+            for parts in texts:
+                if None not in map(links.__getitem__, parts):
+                    seen.update(parts)
         yield row()
 
     texts = docs.select(F.col(text_col).alias("text")).filter("text != ''")
@@ -174,8 +181,7 @@ def align_texts(docs: DataFrame, tokenizer: str, model: bytes, id_col: str = "do
         tokenizer, model, regular, best, held = shared.value
         aligner = Aligner(tokenizer, model)
 
-        def measure(segment: str) -> tuple[Any, ...] | None:
-            aligned = aligner.align(segment)
+        def measure(aligned: Aligned | None) -> tuple[Any, ...] | None:
             if aligned is None:
                 return None
             groups, links = aligned
@@ -184,11 +190,16 @@ def align_texts(docs: DataFrame, tokenizer: str, model: bytes, id_col: str = "do
             is_best = sum(n > 0 and n == best[p & 0xFFFFFFFF] for p, n in zip(links, counts))
             return sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), is_best, sum(counts), text, [p for p, n in zip(links, counts) if not n]
 
-        known, nothing = Known(measure), (0, 0, 0, 0, 0, "", [])
+        known: dict[str, tuple[Any, ...] | None] = {}
+        nothing = (0, 0, 0, 0, 0, "", [])
         for batch in batches:
-            rows = []
-            for text in batch.column(1).to_pylist():
-                parts = [*map(known.__getitem__, aligner.segments(text))] if text else [None]
+            if len(known) > KEPT_PARTS:
+                known.clear()
+            rows, texts = [], [aligner.parts(text) if text else [] for text in batch.column(1).to_pylist()]
+            new = list(set().union(*texts).difference(known))
+            known.update(zip(new, map(measure, aligner.align_all(new))))
+            for text in texts:
+                parts = [*map(known.__getitem__, text)] or [None]
                 if None in parts:
                     rows.append(nothing)
                     continue
