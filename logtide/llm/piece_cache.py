@@ -1,15 +1,17 @@
-"""Token ids of pre-tokens, each distinct one encoded once per task.
+"""Token ids of texts, asking the tokenizer only for words that weren't met before.
 
-A tokenizer spends most of its time on words it has seen before.  Where only
-ids are needed, a task keeps those of the words it met, up to a fixed number
-of characters, and asks the library's model for the others.
+Most words of a text are repeats.  A Python worker keeps the ids of the words
+it met, up to a fixed number of characters, also from one task to the next,
+and asks the library's model for the others.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 
 import regex
@@ -57,22 +59,32 @@ class Known(dict):
         return answer
 
 
-def byte_level_encoder(tokenizer: Any) -> Callable[[str], list[int]]:
-    """Encodes a short text by the model of a byte-level ``tokenizer``, whose added tokens count as plain text."""
-    tokenize, characters = tokenizer.model.tokenize, dict(enumerate(byte_characters()))
-    known, words = Known(lambda word: [t.id for t in tokenize(word.encode().decode("latin-1").translate(characters))]), regex.compile(PATTERN).findall
+@lru_cache(maxsize=1)
+def library(tokenizer: str) -> Any:
+    """The tokenizers library's object for the JSON text of a tokenizer."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    def encode(text: str) -> list[int]:
-        found = words(text)
-        return known[found[0]] if len(found) == 1 else [i for w in found for i in known[w]]
+    return Tokenizer.from_str(tokenizer)
 
-    return encode
 
+@lru_cache(maxsize=1)
+def byte_level_encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """Encodes a short text by the model of a byte-level ``tokenizer``, whose added tokens count as plain text.
 
-def text_encoder(tokenizer: Any) -> Callable[[str], bytes]:
+    Ids are packed 32-bit integers: lists by the million would keep Python's garbage collector busy.
+    """
+    tokenize, characters = library(tokenizer).model.tokenize, dict(enumerate(byte_characters()))
+    known = Known(lambda word: array("I", [t.id for t in tokenize(word.encode().decode("latin-1").translate(characters))]).tobytes())
+    words = regex.compile(PATTERN).findall
+    return lambda text: b"".join(map(known.__getitem__, words(text)))
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer: str) -> Callable[[str], bytes]:
     """Encodes whole texts as packed 32-bit integers, added tokens included."""
-    encode, added = byte_level_encoder(tokenizer), {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    spaced = Known(lambda part: array("I", encode(" " + part)).tobytes())
+    encode, added = byte_level_encoder(tokenizer), {t.content: i for i, t in library(tokenizer).get_added_tokens_decoder().items()}
+    spaced = Known(lambda part: encode(" " + part))
     around = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")")
 
     def each(text: str) -> bytes:
@@ -82,7 +94,7 @@ def text_encoder(tokenizer: Any) -> Callable[[str], bytes]:
         return plain(text)
 
     def plain(text: str) -> bytes:
-        first, *parts = spaced_parts(text) or [""]
-        return array("I", encode(first) if first else []).tobytes() + b"".join(map(spaced.__getitem__, parts))
+        first, *parts = spaced_parts(text)
+        return encode(first) + b"".join(map(spaced.__getitem__, parts))
 
     return each

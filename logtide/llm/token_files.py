@@ -17,7 +17,6 @@ writes to will do and a lost task is simply written again:
 
 from __future__ import annotations
 
-import os
 import struct
 from collections.abc import Iterable, Iterator
 from typing import Any
@@ -101,10 +100,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, path: str, id_col
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.list_(id_type)), ("lengths", pa.list_(pa.int64())), ("block_starts", pa.list_(pa.int64())), ("packed", pa.binary())])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encode_text = text_encoder(Tokenizer.from_str(shared.value))
+        encode_text = text_encoder(shared.value)
         end, shard, start = np.array([end_id], "<u4").tobytes(), TaskContext.get().partitionId(), 0
         ids: list[Any] = []
         held: list[bytes] = []

@@ -13,28 +13,44 @@ vocabulary.  Only the pairs of irregular groups are shuffled.
 
 from __future__ import annotations
 
-import os
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from typing import Any
+from itertools import accumulate, chain
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.piece_cache import byte_characters, byte_level_encoder, spaced_parts
+from logtide.llm.piece_cache import byte_characters, byte_level_encoder, library, spaced_parts
 from logtide.llm.word_exchange import column_type
 from logtide.operators.lineage import materialize
 
 #: Pairs of irregular groups that every task may hold; the occurrences of rarer ones are joined.
 HELD_PAIRS = 1 << 20
 #: Distinct parts of texts that a task keeps between batches.
-KEPT_PARTS = 3 << 17
+KEPT_PARTS = 1 << 19
+#: Characters of texts cut into parts at a time.
+CHUNK_CHARS = 1 << 21
 
-#: Groups as ids of either side, linked pairs as ``a << 32 | b``: what one part adds to its text.
-Aligned = tuple[list[tuple[list[int], list[int]]], list[int]]
+
+class Aligned(NamedTuple):
+    """Ids of one part in both vocabularies, and for each linked pair how many ids of either side end there."""
+
+    a: list[int]
+    b: list[int]
+    ends: list[tuple[int, int]]
+
+    def links(self) -> list[int]:
+        """Linked pairs as ``a << 32 | b``."""
+        return [self.a[i - 1] << 32 | self.b[j - 1] for i, j in self.ends]
+
+    def groups(self) -> str:
+        starts = [(0, 0), *self.ends]
+        return ";".join(f"{','.join(map(str, self.a[i:k]))}|{','.join(map(str, self.b[j:m]))}" for (i, j), (k, m) in zip(starts, self.ends))
 
 
 class Aligner:
@@ -47,12 +63,10 @@ class Aligner:
     """
 
     def __init__(self, tokenizer: str, model: bytes) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
 
-        first, self.second = Tokenizer.from_str(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.encode = byte_level_encoder(first)
+        first, self.second = library(tokenizer), sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.encode = byte_level_encoder(tokenizer)
         byte_of = {c: i for i, c in enumerate(byte_characters())}
         self.bytes_a = [b""] * (1 + max(first.get_vocab(with_added_tokens=True).values()))
         for token, i in first.get_vocab(with_added_tokens=False).items():
@@ -74,25 +88,26 @@ class Aligner:
             yield self.align(" " + part, b)
 
     def align(self, text: str, b: list[int]) -> Aligned | None:
-        a = self.encode(text)
         if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return None
+        a = memoryview(self.encode(text)).cast("I").tolist()
         if len(a) == len(b) == 1:
-            return [(a, b)], [a[0] << 32 | b[0]]
-        groups, links, i, j, at_a, at_b = [], [], 0, 0, 0, 0
-        from_a = from_b = 0
-        while i < len(a) or j < len(b):
-            if at_a <= at_b:
-                at_a += len(self.bytes_a[a[i]])
-                i += 1
-            else:
-                at_b += len(self.bytes_b[b[j]])
-                j += 1
-            if at_a == at_b:
-                groups.append((a[from_a:i], b[from_b:j]))
-                links.append(a[i - 1] << 32 | b[j - 1])
-                from_a, from_b = i, j
-        return groups, links
+            return Aligned(a, b, [(1, 1)])
+        ends_a, ends_b = (accumulate(map(len, map(of.__getitem__, ids))) for of, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+        place = dict(zip(ends_b, range(1, len(b) + 1)))
+        return Aligned(a, b, [(i, place[end]) for i, end in enumerate(ends_a, 1) if end in place])
+
+
+def chunks(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """``texts`` in runs of about :data:`CHUNK_CHARS` characters."""
+    run, size = [], 0
+    for text in texts:
+        run.append(text)
+        size += len(text or "")
+        if size >= CHUNK_CHARS:
+            yield run
+            run, size = [], 0
+    yield run
 
 
 def count_links(docs: DataFrame, tokenizer: str, model: bytes, text_col: str = "text") -> tuple[np.ndarray, DataFrame]:
@@ -101,27 +116,27 @@ def count_links(docs: DataFrame, tokenizer: str, model: bytes, text_col: str = "
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, seen = Aligner(*shared.value), Counter()
-        links: dict[str, list[int] | None] = {}
+        links: dict[str, bytes | None] = {}
 
         def row() -> pa.RecordBatch:
             regular, irregular = np.zeros(len(aligner.same), np.int64), Counter()
             same = aligner.same.tolist()
             for part, times in seen.items():
-                for pair in links[part]:
+                for pair in memoryview(links[part]).cast("q"):
                     if same[pair >> 32] == pair & 0xFFFFFFFF:
                         regular[pair >> 32] += times
                     else:
                         irregular[pair] += times
             return pa.RecordBatch.from_pydict({"regular": pa.array([regular]), "pairs": pa.array([list(irregular)], pa.list_(pa.int64())), "times": pa.array([list(irregular.values())], pa.list_(pa.int64()))})
 
-        for batch in batches:
+        for run in chain.from_iterable(chunks(batch.column(0).to_pylist()) for batch in batches):
             if len(links) > KEPT_PARTS:
                 yield row()
                 seen.clear()
                 links.clear()
-            texts = [*map(aligner.parts, batch.column(0).to_pylist())]
+            texts = [*map(aligner.parts, run)]
             new = list(set().union(*texts).difference(links))
-            links.update(zip(new, (found and found[1] for found in aligner.align_all(new))))
+            links.update(zip(new, (found and array("q", found.links()).tobytes() for found in aligner.align_all(new))))
             for parts in texts:
                 if None not in map(links.__getitem__, parts):
                     seen.update(parts)
@@ -180,32 +195,36 @@ def align_texts(docs: DataFrame, tokenizer: str, model: bytes, id_col: str = "do
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, model, regular, best, held = shared.value
         aligner = Aligner(tokenizer, model)
+        same, regular, best = aligner.same.tolist(), regular.tolist(), best.tolist()
 
         def measure(aligned: Aligned | None) -> tuple[Any, ...] | None:
             if aligned is None:
                 return None
-            groups, links = aligned
-            counts = [int(regular[p >> 32]) if aligner.same[p >> 32] == p & 0xFFFFFFFF else held.get(p, 0) for p in links]
-            text = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups)
+            links = aligned.links()
+            counts = [int(regular[p >> 32]) if same[p >> 32] == p & 0xFFFFFFFF else held.get(p, 0) for p in links]
             is_best = sum(n > 0 and n == best[p & 0xFFFFFFFF] for p, n in zip(links, counts))
-            return sum(len(a) for a, _ in groups), sum(len(b) for _, b in groups), len(groups), is_best, sum(counts), text, [p for p, n in zip(links, counts) if not n]
+            return len(aligned.a), len(aligned.b), len(links), is_best, sum(counts), aligned.groups(), tuple(p for p, n in zip(links, counts) if not n)
 
         known: dict[str, tuple[Any, ...] | None] = {}
         nothing = (0, 0, 0, 0, 0, "", [])
         for batch in batches:
-            if len(known) > KEPT_PARTS:
-                known.clear()
-            rows, texts = [], [aligner.parts(text) if text else [] for text in batch.column(1).to_pylist()]
-            new = list(set().union(*texts).difference(known))
-            known.update(zip(new, map(measure, aligner.align_all(new))))
-            for text in texts:
-                parts = [*map(known.__getitem__, text)] or [None]
-                if None in parts:
-                    rows.append(nothing)
-                    continue
-                *sums, groups, rare = zip(*parts)
-                rows.append((*map(sum, sums), ";".join(groups), [p for r in rare for p in r]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))], schema=schema)
+            done = 0
+            for run in chunks(batch.column(1).to_pylist()):
+                if len(known) > KEPT_PARTS:
+                    known.clear()
+                rows, texts = [], [aligner.parts(text) if text else [] for text in run]
+                new = list(set().union(*texts).difference(known))
+                known.update(zip(new, map(measure, aligner.align_all(new))))
+                for text in texts:
+                    parts = [*map(known.__getitem__, text)] or [None]
+                    if None in parts:
+                        rows.append(nothing)
+                        continue
+                    *sums, groups, rare = zip(*parts)
+                    rows.append((*map(sum, sums), ";".join(groups), [*chain.from_iterable(rare)]))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([batch.column(0)[done : done + len(rows)], *(pa.array(c, f.type) for c, f in zip(zip(*rows), list(schema)[1:]))], schema=schema)
+                done += len(rows)
 
     ddl = f"id {id_ddl}, {', '.join(f'{n} long' for n in numbers)}, groups string, rare array<long>"
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(describe, ddl)
