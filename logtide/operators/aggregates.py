@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.operators.ordered import Scan, running
+from logtide.operators.ordered import Scan, combine, running
 
 
 def count_by(df: DataFrame, key: Column | str, name: str = "count") -> DataFrame:
@@ -20,9 +20,14 @@ def count_by(df: DataFrame, key: Column | str, name: str = "count") -> DataFrame
     return df.filter(k.isNotNull()).groupBy(k).agg(F.count(F.lit(1)).alias(name))
 
 
-def running_count(df: DataFrame, key: str, order: list[str], name: str = "count") -> DataFrame:
-    """Each record with the number of records of its key up to and including it."""
-    return running(df, [key], order, [Scan(name, "sum", F.lit(1))])
+def running_from(df: DataFrame, key: str, order: list[str], scans: list[Scan], carried: DataFrame | None) -> DataFrame:
+    """Running aggregates that go on from the values in ``carried``, which has ``key`` and a column for each scan."""
+    out = running(df, [key], order, scans)
+    if carried is None:
+        return out
+    before = carried.select(key, *(F.col(s.name).alias(f"__{s.name}") for s in scans))
+    joined = out.join(before, key, "left")
+    return joined.withColumns({s.name: combine(s.kind, F.col(s.name), F.col(f"__{s.name}")) for s in scans}).select(out.columns)
 
 
 def first_by_order(df: DataFrame, key: str | list[str], value: Column, rank: Column, name: str) -> DataFrame:
@@ -37,15 +42,6 @@ def last_by_order(df: DataFrame, key: str | list[str], value: Column, rank: Colu
     return df.groupBy(*keys).agg(F.max_by(value, rank).alias(name))
 
 
-def running_first(df: DataFrame, key: str, order: list[str], candidate: Column, name: str) -> DataFrame:
-    """Each record with the smallest ``candidate`` struct of its key so far.
-
-    Put the comparison fields first in ``candidate`` and an arrival tie-break
-    after them; the rest of the struct is carried along.
-    """
-    return running(df, [key], order, [Scan(name, "min", candidate)])
-
-
 def ordered_list(items: Column, order: Column) -> Column:
     """Aggregate: ``items`` as a list sorted by ``order`` (a sortable struct), repeats kept.
 

@@ -32,7 +32,8 @@ from logtide.functions.columns import bucket
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
-def _combine(kind: str, a: Column, b: Column) -> Column:
+def combine(kind: str, a: Column, b: Column) -> Column:
+    """The ``kind`` of aggregate over two parts from the aggregates of each; null for a part without rows."""
     if kind == "max":
         return F.greatest(a, b)
     if kind == "min":
@@ -145,13 +146,13 @@ def _blocked_running(
         *keys,
         b0,
         *[
-            _combine(s.kind, F.col(f"__sbefore_{s.name}"), F.col(f"__bin_{s.name}")).alias(f"__before_{s.name}")
+            combine(s.kind, F.col(f"__sbefore_{s.name}"), F.col(f"__bin_{s.name}")).alias(f"__before_{s.name}")
             for s in scans
         ],
     )
     out = rows.join(blocks, [*keys, b0], "left")
     for s in scans:
-        val = _combine(s.kind, F.col(f"__before_{s.name}"), F.col(f"__in_{s.name}"))
+        val = combine(s.kind, F.col(f"__before_{s.name}"), F.col(f"__in_{s.name}"))
         if s.kind == "sum":
             val = val.cast("long")
         out = out.withColumn(s.name, val)

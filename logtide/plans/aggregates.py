@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import HOUR_MS, MINUTE_MS, completed_years, floor_to, millis, utc_date
-from logtide.operators.aggregates import count_by, integer_mean, ordered_list, running_count, running_first
+from logtide.operators.aggregates import count_by, integer_mean, ordered_list, running_from
 from logtide.operators.ordered import Scan, running
 from logtide.sources.logs import ARRIVAL, EAST, WEST, distinct_records, read_table, user_struct, users
 
@@ -40,10 +40,15 @@ GROUP BY 1
 """
 
 
+def count_changes(records: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Each counted record with the count of its nationality so far, going on from ``carried`` ones."""
+    df = records.select(*ARRIVAL, F.col("value.nationality").alias("nationality")).filter("nationality is not null")
+    return running_from(df, "nationality", ARRIVAL, [Scan("user_count", "sum", F.lit(1))], carried)
+
+
 def nationality_count_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The running count of the record's nationality after every counted record."""
-    df = _counted(spark, folder, ["nationality"]).select(*ARRIVAL, F.col("value.nationality").alias("nationality"))
-    out = running_count(df, "nationality", ARRIVAL, "user_count")
+    out = count_changes(_counted(spark, folder, ["nationality"]))
     return out.select("topic", "partition", "offset", "nationality", "user_count")
 
 
@@ -100,10 +105,15 @@ FROM (
 """
 
 
+def oldest_user_changes(records: DataFrame, carried: DataFrame | None = None) -> DataFrame:
+    """Each considered record with the oldest user so far of its nationality as ``o``, going on from ``carried`` ones."""
+    scans = [Scan("o", "min", F.col("cand"))]
+    return running_from(_oldest_candidates(records), "nationality", ARRIVAL, scans, carried).drop("cand")
+
+
 def oldest_user_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """After every considered record, the oldest user so far of its nationality."""
-    df = _oldest_candidates(_counted(spark, folder))
-    out = running_first(df, "nationality", ARRIVAL, F.col("cand"), "o")
+    out = oldest_user_changes(_counted(spark, folder))
     return out.select(
         "topic",
         "partition",
@@ -140,15 +150,18 @@ GROUP BY nationality
 """
 
 
+def average_age_changes(records: DataFrame, carried: DataFrame | None = None, as_of: date = AS_OF) -> DataFrame:
+    """Each record with a birth date with the average age of its nationality so far, going on from ``carried`` ones."""
+    age = completed_years("value.birth_date", as_of).alias("age")
+    df = records.select(*ARRIVAL, F.col("value.nationality").alias("nationality"), age).dropna(subset=["nationality", "age"])
+    out = running_from(df, "nationality", ARRIVAL, [Scan("user_count", "sum", F.lit(1)), Scan("age_sum", "sum", F.col("age"))], carried)
+    return out.withColumn("average_age", integer_mean(F.col("age_sum"), F.col("user_count"))).drop("age")
+
+
 def average_age_changelog(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The running average age of the record's nationality after every record with a birth date."""
-    df = _counted(spark, folder, ["nationality", "birth_date"]).filter(F.col("value.birth_date").isNotNull())
-    df = df.select(*ARRIVAL, F.col("value.nationality").alias("nationality"), completed_years("value.birth_date", as_of).alias("age"))
-    out = running(df, ["nationality"], ARRIVAL, [Scan("user_count", "sum", F.lit(1)), Scan("age_sum", "sum", F.col("age"))])
-    return out.select(
-        "topic", "partition", "offset", "nationality", "user_count", "age_sum",
-        integer_mean(F.col("age_sum"), F.col("user_count")).alias("average_age"),
-    )
+    out = average_age_changes(_counted(spark, folder, ["nationality", "birth_date"]), as_of=as_of)
+    return out.select("topic", "partition", "offset", "nationality", "user_count", "age_sum", "average_age")
 
 
 AVERAGE_AGE_CHANGELOG_SQL = """

@@ -51,11 +51,14 @@ def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(read_table(spark, folder, "message_log"))
 
 
+def with_message_headers(records: DataFrame) -> DataFrame:
+    """Messages with headers ``id`` (the key) and ``message`` (the text) appended."""
+    return records.withColumn("headers", append_headers("headers", [("id", F.col("key")), ("message", F.col("value"))]))
+
+
 def publish_with_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger messages with headers ``id`` (the key) and ``message`` (the text) appended."""
-    df = _ledger(spark, folder)
-    headers = append_headers("headers", [("id", F.col("key")), ("message", F.col("value"))])
-    return df.select("topic", "partition", "offset", "key", "value", headers.alias("headers"))
+    """Ledger messages with their key and text among their headers."""
+    return with_message_headers(_ledger(spark, folder)).select("topic", "partition", "offset", "key", "value", "headers")
 
 
 def ledger_records(records: DataFrame) -> DataFrame:

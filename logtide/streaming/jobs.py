@@ -32,7 +32,6 @@ from logtide.sources.logs import (
     ARRIVAL,
     COUNTRY_LOG,
     EAST,
-    MESSAGE_LOG,
     ORDER_LOG,
     USER_LOG,
     USER_PAYLOADS,
@@ -56,14 +55,13 @@ RECORD_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "user_metadata_values": lambda r: transforms.metadata_records(r, rekey=False),
     "exactly_once_uppercase": lambda r: transforms.uppercase_names_records(r),
     "atomic_publish_orders": producers.committed_orders,
-    "publish_ledger_messages": producers.ledger_records,
 }
 """Per-record jobs that run unchanged on a stream."""
 
-INPUTS = {"atomic_publish_orders": ORDER_LOG, "publish_ledger_messages": MESSAGE_LOG}
+INPUTS = {"atomic_publish_orders": ORDER_LOG}
 """Schemas of the logs that jobs read, where that isn't the user log."""
 
-FOLDERS = {"branch_users": "branch", "atomic_publish_orders": "out_topic", "publish_ledger_messages": "topic"}
+FOLDERS = {"branch_users": "branch", "atomic_publish_orders": "out_topic"}
 """Columns whose values get an output folder each."""
 
 AGGREGATE_JOBS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -134,29 +132,6 @@ def run_aggregate_job(
     return _start(found, checkpoint, once, name).outputMode("update").foreachBatch(write).start()
 
 
-def run_consumer(
-    spark: SparkSession, group: str, topics: list[str], input_path: str, output_path: str, commits_path: str, checkpoint: str | None = None,
-    once: bool = True, max_files: int | None = None,
-) -> StreamingQuery:
-    """Read user topics as a consumer group: write each micro-batch, then commit the positions it reached.
-
-    The checkpoint decides where a restart goes on.  The committed positions
-    have the columns of the ``offset_commits`` table, for lag reports.  A
-    batch that stops halfway is run again and replaces its own folders.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        batch.write.mode("overwrite").parquet(_batch_folder(output_path, batch_id))
-        reached = batch.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-        row = [F.lit(group).alias("group_id"), "topic", "partition", "committed_offset", F.lit(None).cast("string").alias("metadata")]
-        reached.select(*row, F.current_timestamp().alias("commit_time")).write.mode("overwrite").parquet(_batch_folder(commits_path, batch_id))
-        batch.unpersist()
-
-    records = record_stream(spark, input_path, max_files=max_files).filter(F.col("topic").isin(topics))
-    return _start(records, checkpoint, once, group).foreachBatch(write).start()
-
-
 def run_country_enrichment(
     spark: SparkSession, users_path: str, countries_path: str, output_path: str, checkpoint: str | None = None, once: bool = True,
     as_of_arrival: bool = True, keep_misses: bool = False,

@@ -299,7 +299,7 @@ def test_aggregate_streams_end_at_the_batch_result(spark, tmp_path, name):
     assert rows_of_spark(last.select(exp.columns[0], "l.*")) == rows_of_spark(exp)
 
 
-@pytest.mark.parametrize("name, table", [("atomic_publish_orders", "order_log"), ("publish_ledger_messages", "message_log")])
+@pytest.mark.parametrize("name, table", [("atomic_publish_orders", "order_log")])
 def test_published_topics_hold_every_record_once_after_a_restart(spark, tmp_path, name, table):
     src, rest = _halves(spark, tmp_path, table)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -323,18 +323,3 @@ def test_overlapping_windows_list_a_record_in_each(spark, tmp_path):
     jobs.run_window_lists(spark, src, out, str(tmp_path / "ckpt"), advance="2 minutes").awaitTermination()
     got = spark.read.parquet(out).select(F.date_format("window_start", "HH:mm"), F.transform("users", lambda u: u["id"])).collect()
     assert sorted(map(tuple, got)) == [("01:00", [0, 1]), ("01:02", [0, 1]), ("01:04", [1])]
-
-
-def test_consumer_commits_what_it_has_written(spark, tmp_path):
-    src = str(tmp_path / "in")
-    log = spark.read.parquet(f"{data_dir('sf0.001')}/user_log.parquet")
-    early = F.col("offset") < 100
-    log.filter(early).write.parquet(src)
-    paths = [src, str(tmp_path / "out"), str(tmp_path / "commits"), str(tmp_path / "ckpt")]
-    jobs.run_consumer(spark, "archiver", ["users-east"], *paths).awaitTermination()
-    log.filter(~early).write.mode("append").parquet(src)
-    jobs.run_consumer(spark, "archiver", ["users-east"], *paths).awaitTermination()
-    east = log.filter("topic = 'users-east'").select("topic", "partition", "offset").distinct()
-    assert rows_of_spark(spark.read.parquet(paths[1]).select(east.columns)) == rows_of_spark(east)
-    last = consumers.latest_commits(spark.read.parquet(paths[2])).select("topic", "partition", "committed_offset")
-    assert rows_of_spark(last) == rows_of_spark(east.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")))
