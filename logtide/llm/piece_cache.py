@@ -77,7 +77,8 @@ def byte_level_encoder(tokenizer: str) -> Callable[[str], bytes]:
     tokenize, characters = library(tokenizer).model.tokenize, dict(enumerate(byte_characters()))
     known = Known(lambda word: array("I", [t.id for t in tokenize(word.encode().decode("latin-1").translate(characters))]).tobytes())
     words = regex.compile(PATTERN).findall
-    return lambda text: b"".join(map(known.__getitem__, words(text)))
+    # A space and letters are one pre-token.
+    return lambda text: known[text] if text[:1] == " " and text[1:].isalpha() else b"".join(map(known.__getitem__, words(text)))
 
 
 @lru_cache(maxsize=1)
