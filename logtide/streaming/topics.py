@@ -113,7 +113,7 @@ CHANGELOGS: dict[str, Callable[[DataFrame, DataFrame | None], DataFrame]] = {
 """Jobs that give a group's result after each of its records, by name."""
 
 
-def _start(
+def start_unread(
     spark: SparkSession, input_path: str, schema: StructType, checkpoint: str | None, name: str, once: bool, max_files: int | None,
     handle: Callable[[DataFrame, int, BatchTables], None], positions: DataFrame | None = None,
 ) -> StreamingQuery:
@@ -155,7 +155,7 @@ def run_publisher(
 
     root = checkpoint or run_folder(spark, name)
     BatchTables(spark, f"{root}/tables").begin("free", spark.createDataFrame([], "topic string, partition int, next long"))
-    return _start(spark, input_path, schema, root, name, once, max_files, handle)
+    return start_unread(spark, input_path, schema, root, name, once, max_files, handle)
 
 
 def run_changelog(
@@ -179,7 +179,7 @@ def run_changelog(
         tables.leave("results", batch_id, results)
         changes.unpersist()
 
-    return _start(spark, input_path, USER_LOG, checkpoint, name, once, max_files, handle)
+    return start_unread(spark, input_path, USER_LOG, checkpoint, name, once, max_files, handle)
 
 
 def run_consumer(
@@ -207,4 +207,4 @@ def run_consumer(
     if commits:
         own = consumers.latest_commits(commits.filter(F.col("group_id") == group))
         positions = own.select("topic", "partition", F.col("committed_offset").alias("position"))
-    return _start(spark, input_path, USER_LOG, checkpoint, group, once, max_files, handle, positions)
+    return start_unread(spark, input_path, USER_LOG, checkpoint, group, once, max_files, handle, positions)
