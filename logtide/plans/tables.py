@@ -149,8 +149,8 @@ ENTRY_MS = 5 * MINUTE_MS
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     df = _keyed_users(spark, folder)
-    # The newest timestamp of the log, as a scalar subquery: no join needed.
-    final = df.agg(F.max("timestamp")).scalar()
+    # The newest timestamp of the log, records without a key included, as a scalar subquery: no join needed.
+    final = read_table(spark, folder, "user_log").agg(F.max("timestamp")).scalar()
     kept = df.filter(millis("timestamp") > millis(final) - F.lit(RETENTION_MS))
     out = latest_by_key(kept, ["key", "timestamp"], ARRIVAL, F.struct("value", "topic", "partition", "offset"))
     return out.select(
@@ -172,7 +172,7 @@ def user_history_window(spark: SparkSession, folder: str) -> DataFrame:
 
 _HISTORY = """
 WITH u AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM user_log WHERE key IS NOT NULL),
-r AS (SELECT * FROM u WHERE "timestamp" > (SELECT max("timestamp") FROM u) - INTERVAL 10 MINUTE),
+r AS (SELECT * FROM u WHERE "timestamp" > (SELECT max("timestamp") FROM user_log) - INTERVAL 10 MINUTE),
 l AS (SELECT key, "timestamp", arg_max({'topic': topic, 'partition': "partition", 'offset': "offset", 'value': value},
                                        (received_at, topic, "partition", "offset")) AS x FROM r GROUP BY ALL)
 SELECT key, "timestamp" AS window_start, "timestamp" + INTERVAL 5 MINUTE AS window_end, __COLS__

@@ -152,6 +152,12 @@ def test_the_last_arrival_is_the_latest_value_however_old_its_timestamp(spark, s
     assert [(r["first_name"], r["value_timestamp"]) for r in out] == [("Uma", clock("17:00"))]
 
 
+def test_records_without_a_key_also_end_the_retained_history(spark, store):
+    log = [{"key": k, "value": member(i, "Leif Bru"), "timestamp": clock(t)} for i, (k, t) in enumerate([("4", "15:00"), ("4", "15:06"), (None, "15:12")])]
+    out = tables.user_history_window(spark, store(user_log=log)).collect()
+    assert [r["window_start"] for r in out] == [clock("15:06")]
+
+
 def test_undecodable_payloads_are_skipped_and_reported(spark, store):
     """Deliberately corrupted payloads, made up for the test."""
     raw = [b"{", b'{"id": 12, "lastName": "Eik"}', b"[1]", b'{"id": 13}']
