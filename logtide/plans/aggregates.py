@@ -211,8 +211,8 @@ GROUP BY 1
 def cogroup_users_by_last_name(spark: SparkSession, folder: str) -> DataFrame:
     """Both user topics folded into one list per last name, in arrival order across topics."""
     log = read_table(spark, folder, "user_log")
-    east = _listed(distinct_records(log.filter(F.col("topic") == EAST)), ARRIVAL)
-    west = _listed(distinct_records(log.filter(F.col("topic") == WEST)), ARRIVAL)
+    east = _listed(distinct_records(log.filter(F.col("topic") == EAST), "received_at", "value"), ARRIVAL)
+    west = _listed(distinct_records(log.filter(F.col("topic") == WEST), "received_at", "value"), ARRIVAL)
     df = east.unionByName(west)
     return df.groupBy("last_name").agg(
         ordered_list(F.col("user"), F.col("arrival")).alias("users"),

@@ -47,8 +47,8 @@ def publish_generic_users(spark: SparkSession, folder: str, schema: list[tuple[s
     return df.select("topic", "partition", "offset", "key", user_payload(schema).alias("payload"))
 
 
-def _ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return distinct_records(read_table(spark, folder, "message_log"))
+def _ledger(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return distinct_records(read_table(spark, folder, "message_log"), "key", "value", *columns)
 
 
 def with_message_headers(records: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def with_message_headers(records: DataFrame) -> DataFrame:
 
 def publish_with_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger messages with their key and text among their headers."""
-    return with_message_headers(_ledger(spark, folder)).select("topic", "partition", "offset", "key", "value", "headers")
+    return with_message_headers(_ledger(spark, folder, "headers")).select("topic", "partition", "offset", "key", "value", "headers")
 
 
 def ledger_records(records: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def ledger_records(records: DataFrame) -> DataFrame:
 
 def publish_ledger_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every ledger record, tombstones included, as appended to the output topic of the same name."""
-    return ledger_records(_ledger(spark, folder))
+    return ledger_records(_ledger(spark, folder, "timestamp"))
 
 
 def committed_orders(records: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def atomic_publish_orders(spark: SparkSession, folder: str) -> DataFrame:
     Orders whose id is divisible by 3 abort, so neither of their records is
     visible; the others show one row per output topic.
     """
-    return committed_orders(distinct_records(read_table(spark, folder, "order_log", fields=["id"])))
+    return committed_orders(distinct_records(read_table(spark, folder, "order_log", fields=["id"]), "key", "value"))
 
 
 def key_partition(key: Column, partitions: int, fallback: Column) -> Column:

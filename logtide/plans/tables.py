@@ -106,7 +106,7 @@ GROUP BY topic, "partition", key, "timestamp", value
 
 def country_table(spark: SparkSession, folder: str) -> DataFrame:
     """The country changelog as a table: last arrival per key wins, a null value deletes."""
-    df = distinct_records(read_table(spark, folder, "country_log"))
+    df = distinct_records(read_table(spark, folder, "country_log"), "key", "value", "timestamp", "received_at")
     out = latest_by_key(df, ["key"], ["received_at", "offset"], F.struct("offset", "value"))
     return out.select(
         "key", F.col("latest.offset").alias("offset"), *[F.col(f"latest.value.{f}").alias(f) for f in ("code", "name", "capital", "official_language")]

@@ -173,7 +173,7 @@ SELECT topic, "partition", "offset", 1 AS position, upper(value.last_name) AS ke
 def merge_user_topics(spark: SparkSession, folder: str) -> DataFrame:
     """The users-east and users-west topics merged into one stream, duplicates kept."""
     log = read_table(spark, folder, "user_log")
-    return merge_user_topics_records(distinct_records(only_topics(log, EAST)), distinct_records(only_topics(log, WEST)))
+    return merge_user_topics_records(distinct_records(only_topics(log, EAST), "key", "value", "timestamp"), distinct_records(only_topics(log, WEST), "key", "value", "timestamp"))
 
 
 def merge_user_topics_records(east: DataFrame, west: DataFrame) -> DataFrame:
@@ -208,12 +208,12 @@ def metadata_records(records: DataFrame, rekey: bool) -> DataFrame:
 
 def user_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Users wrapped with their position, a headerKey=headerValue header, re-keyed by last name."""
-    return metadata_records(users(spark, folder), rekey=True)
+    return metadata_records(users(spark, folder, headers=True), rekey=True)
 
 
 def user_metadata_values(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`user_metadata`, keeping each record's original key."""
-    return metadata_records(users(spark, folder), rekey=False)
+    return metadata_records(users(spark, folder, headers=True), rekey=False)
 
 
 def user_json(value: str = "value"):

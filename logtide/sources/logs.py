@@ -264,14 +264,17 @@ def arrival_struct(cols: list[str] | None = None) -> Column:
 
 
 def users(
-    spark: SparkSession, folder: str, *topics: str, full: bool = False, fields: list[str] | None = None
+    spark: SparkSession, folder: str, *topics: str, full: bool = False, fields: list[str] | None = None, headers: bool = False
 ) -> DataFrame:
     """Distinct records of the user log, optionally limited to some topics.
 
     The value holds every field but the biography; ``full`` adds the
-    biography, ``fields`` keeps only the named fields.
+    biography, ``fields`` keeps only the named fields.  Few jobs need the
+    headers, so they are read only if asked for.
     """
     df = read_table(spark, folder, "user_log", full=full, fields=fields)
+    if not headers:
+        df = df.drop("headers")
     if topics:
         df = only_topics(df, *topics)
     return distinct_records(df)
