@@ -9,7 +9,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from logtide.llm import phrases, token_counts, token_files, vocabulary_alignment
 from logtide.llm.piece_cache import byte_characters, spaced_parts
