@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.columns import HOUR_MS, MINUTE_MS, completed_years, floor_to, millis, utc_date
 from logtide.operators.aggregates import count_by, integer_mean, ordered_list, running_from
-from logtide.operators.ordered import Scan, running
+from logtide.operators.ordered import Scan
 from logtide.sources.logs import ARRIVAL, EAST, WEST, distinct_records, read_table, user_struct, users
 
 AS_OF = date(2026, 3, 4)
