@@ -36,9 +36,12 @@ ASIDE = set(
 SAMPLE_PAGES = 1_500
 #: What dividing a subtree into kept and dropped parts must gain.
 SPLIT_COST = 4.0
+#: Shares of a page's text above which an element wraps the page: where some of the text is marked as main, and where none is.
+MOST, NEARLY_ALL = 0.5, 0.8
 
 _NODE = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<({HIDDEN.replace(' ', '|')})(?![^\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-zA-Z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
@@ -60,12 +63,37 @@ class Page:
     linked: list[int] = field(default_factory=list)
 
 
-def _hint(tag: str, attributes: str, above: int) -> int:
-    """1 inside what is marked as main text, -1 inside what is marked as something else, 0 where nothing tells."""
+def _mark(tag: str, attributes: str) -> int:
+    """1 for an element marked as main text, -1 for one marked as something else, 0 where nothing tells."""
     words = {tag, *(w for found in _HINT.findall(attributes) for w in _PART.findall("".join(found).lower()))} if "=" in attributes else {tag}
-    if tag in ("html", "body") or tag == "header" and above > 0:
-        return above
-    return -1 if above < 0 or words & ASIDE else 1 if words & MAIN else above
+    return 0 if tag in ("html", "body") else -1 if words & ASIDE else 1 if words & MAIN else 0
+
+
+def _inherit(page: Page) -> None:
+    """Turn the marks of elements into hints that hold for everything inside them.
+
+    What is marked as something else rules over what is inside it, unless it
+    wraps the page: then it holds most of the text, and all that is marked as
+    main, like a form around everything or a column named after its sidebar.
+    A header inside the main text belongs to it.
+    """
+    own, n = page.hint, len(page.parent)
+    inside = [mark > 0 for mark in own]
+    for i in range(1, n):
+        inside[i] = inside[i] or inside[page.parent[i]]
+    size, main = [0] * n, [0] * n
+    for owner, text in zip(page.owner, page.texts):
+        size[owner] += len(text)
+        main[owner] += len(text) * inside[owner]
+    for i in range(n - 1, 0, -1):
+        size[page.parent[i]] += size[i]
+        main[page.parent[i]] += main[i]
+    least = size[0] * (MOST if main[0] else NEARLY_ALL)
+    for i in range(1, n):
+        above, mark = own[page.parent[i]], own[i]
+        if mark < 0 and (page.tag[i] == "header" and above > 0 or size[i] > least and main[i] == main[0]):
+            mark = 0
+        own[i] = -1 if above < 0 else mark or above
 
 
 def read_page(source: str | None) -> Page:
@@ -106,10 +134,11 @@ def read_page(source: str | None) -> Page:
         while now and page.tag[now] in _CLOSED_BY.get(tag, {"p"}):
             now = page.parent[now]
         page.parent.append(now), page.tag.append(tag), page.depth.append(page.depth[now] + 1)
-        page.hint.append(_hint(tag, m[4], page.hint[now]))
+        page.hint.append(_mark(tag, m[4]))
         now = len(page.tag) - 1
     parts.append(source[at:])
     close()
+    _inherit(page)
     return page
 
 
@@ -142,20 +171,23 @@ def choose(page: Page, odds: np.ndarray) -> np.ndarray:
     """Which pieces to keep, given the log odds of each.
 
     From the leaves up, every element is worth most when kept whole, dropped
-    whole, or divided among its children at a cost.  From the root down, the
+    whole, or divided among its children at a cost; an element around a single
+    other one divides nothing and costs nothing.  From the root down, the
     first element that isn't divided decides for all below it.
     """
     n = len(page.parent)
     value = np.clip(odds, -6, 6) * np.log1p([len(t) for t in page.texts])
     whole = np.bincount(page.owner, value, n)
-    divided = np.bincount(page.owner, np.maximum(value, 0), n) - SPLIT_COST
+    divided, parts = np.bincount(page.owner, np.maximum(value, 0), n), np.bincount(page.owner, minlength=n)
     state = [0] * n
     for i in range(n - 1, -1, -1):
+        divided[i] -= SPLIT_COST * (parts[i] > 1)
         best = max(whole[i], 0.0, divided[i])
         state[i] = 1 if whole[i] == best else -1 if best == 0 else 0
         if i:
             whole[page.parent[i]] += whole[i]
             divided[page.parent[i]] += best
+            parts[page.parent[i]] += parts[i] > 0
     for i in range(1, n):
         state[i] = state[page.parent[i]] or state[i]
     return np.array([state[o] > 0 if state[o] else v > 0 for o, v in zip(page.owner, value)], bool)
