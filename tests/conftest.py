@@ -10,7 +10,7 @@ import pytest
 
 from logtide.session import get_session
 
-TABLES = ["user_log", "order_log", "user_payloads", "country_log", "message_log", "txn_markers", "offset_commits", "checked_user_log", "external_calls"]
+TABLES = ["user_log", "order_log", "user_payloads", "country_log", "message_log", "txn_markers", "offset_commits", "checked_user_log", "checked_user_payloads", "external_calls"]
 
 
 def data_dir(scale: str) -> str:

@@ -123,8 +123,9 @@ def test_decode_and_fields_match_python(spark, scale):
     assert {tuple(r) for r in payloads.generic_user_fields(spark, folder).collect()} == exp_fields
 
 
-def test_strict_ingest_fails_on_corrupt_record(spark):
-    folder = data_dir("sf0.001")
+def test_strict_ingest_fails_on_corrupt_record(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.read.parquet(f"{data_dir('sf0.001')}/user_payloads.parquet").write.parquet(f"{folder}/checked_user_payloads.parquet")
     with pytest.raises(Exception, match="cannot decode record at users-raw-"):
         payloads.strict_user_ingest(spark, folder).collect()
 
