@@ -36,8 +36,9 @@ def test_untolerated_error_stops_the_run(spark):
         apply_policy(df, _rules()).select("offset").collect()
 
 
-def test_policy_jobs_stop_on_null_values(spark):
-    folder = data_dir("sf0.001")
+def test_policy_jobs_stop_on_null_values(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.read.parquet(f"{data_dir('sf0.001')}/user_log.parquet").write.parquet(f"{folder}/checked_user_log.parquet")
     for job in (errors.processing_error_policy, errors.guarded_processor):
         with pytest.raises(Exception, match="untolerated processing error at users-"):
             job(spark, folder).count()

@@ -169,7 +169,8 @@ def test_undecodable_payloads_are_skipped_and_reported(spark, store):
 
 def test_births_before_1970_are_errors(spark, store):
     births = [dt.datetime(1969, 12, 31, 23, 59), dt.datetime(1970, 1, 1)]
-    folder = store(user_log=[{"key": str(i), "value": member(i, "Gry Tveit", birth_date=b)} for i, b in enumerate(births)])
+    log = [{"key": str(i), "value": member(i, "Gry Tveit", birth_date=b)} for i, b in enumerate(births)]
+    folder = store(user_log=log, checked_user_log=log)
     assert in_order(errors.dead_letter_users(spark, folder), "status", "error_class") == [("dead_letter", "invalid_argument"), ("passed", None)]
     assert [r["id"] for r in errors.processing_error_policy(spark, folder).collect()] == [1]
 
