@@ -150,9 +150,9 @@ def erase_deleted_users(spark: SparkSession, folder: str) -> DataFrame:
     return left.unionByName(orders.select(*POSITION, "key", F.col("value.customer_id").alias("user_id"), "cleared"))
 
 
-def write_erased_logs(spark: SparkSession, folder: str, output: str) -> None:
-    """Write the user and order logs of ``folder`` without deleted users to ``output``, with all their columns."""
-    left, orders = _erased(users(spark, folder, full=True, headers=True), distinct_records(read_table(spark, folder, "order_log")))
+def write_erased_logs(spark: SparkSession, source: str, output: str) -> None:
+    """Write the user and order logs of the folder ``source`` without deleted users to ``output``, with all their columns."""
+    left, orders = _erased(users(spark, source, full=True, headers=True), distinct_records(read_table(spark, source, "order_log")))
     left.write.parquet(table_path(output, "user_log"))
     orders.drop("cleared").write.parquet(table_path(output, "order_log"))
 
