@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from logtide.functions.columns import append_headers, json_object
 
+ROWS_OF_TASK = 4_000_000
+"""Rows of an output partition that one task sorts."""
+
 
 def keep(df: DataFrame, predicate: Column) -> DataFrame:
     """Records for which ``predicate`` is true (null counts as false)."""
@@ -67,13 +70,24 @@ def key_partition(key: Column, partitions: int) -> Column:
     return F.pmod(F.hash(key), F.lit(partitions)).cast("int")
 
 
-def repartition_by_key(df: DataFrame, partitions: int, key: str = "key") -> DataFrame:
-    """Redistribute by key into ``partitions`` partitions, keeping offset order within each."""
-    return (
-        df.withColumn("out_partition", key_partition(F.col(key), partitions))
-        .repartitionById(partitions, F.col("out_partition"))
-        .sortWithinPartitions("topic", "partition", "offset")
-    )
+def repartition_by_key(df: DataFrame, partitions: int, key: str = "key", most: int = ROWS_OF_TASK) -> DataFrame:
+    """Redistribute by key into ``partitions`` partitions, keeping offset order within each.
+
+    An output partition of more than about ``most`` rows is a run of several
+    tasks.  Each takes the next part of every input partition's offsets, so
+    order is kept from task to task and no task grows with the log.
+    """
+    source = ["topic", "partition"]
+    ranges = df.groupBy(*source).agg(F.count("*").alias("__rows"), F.min("offset").alias("__from"), F.max("offset").alias("__to"))
+    rows = ranges.agg(F.sum("__rows")).first()[0] or 0
+    parts = -(-rows // (partitions * most)) or 1
+    df, task = df.withColumn("out_partition", key_partition(F.col(key), partitions)), F.col("out_partition")
+    columns = df.columns
+    if parts > 1:
+        df = df.join(F.broadcast(ranges), source)
+        share = (F.col("offset") - F.col("__from")) / (F.col("__to") - F.col("__from") + 1)
+        task = (task * parts + F.least(F.floor(share * parts), F.lit(parts - 1))).cast("int")
+    return df.repartitionById(partitions * parts, task).select(columns).sortWithinPartitions("topic", "partition", "offset")
 
 
 def with_metadata(df: DataFrame, user: Column, header: tuple[str, str] | None = None) -> DataFrame:

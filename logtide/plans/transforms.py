@@ -193,7 +193,8 @@ OUTPUT_PARTITIONS = 3
 
 def repartition_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each record with the output partition (of 3) its key is written to."""
-    df = T.repartition_by_key(users(spark, folder), OUTPUT_PARTITIONS)
+    records = distinct_records(read_table(spark, folder, "user_log", fields=["id"]), "key")
+    df = T.repartition_by_key(records, OUTPUT_PARTITIONS)
     return df.select("topic", "partition", "offset", "key", "out_partition")
 
 
