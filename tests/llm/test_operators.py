@@ -171,6 +171,15 @@ def test_sketches_differ_in_two_bits_for_an_edit_at_most():
     assert np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1).max() == 2
 
 
+def test_pairs_of_words_are_counted_over_all_lines(spark, tmp_path):
+    texts = spark.createDataFrame([(i, f"common words\nrare{i} words{i}") for i in range(6_000)], "id long, text string")
+    line_dedup.find_lines(texts).write.parquet(f"{tmp_path}/found")
+    common = line_dedup.count_word_pairs(spark.read.parquet(f"{tmp_path}/found"))
+    _, pairs = line_dedup.word_pairs(line_dedup.word_hashes(b"common words "), np.array([2]))
+    # Half of all pairs are the common one.
+    assert common[int(pairs[0]) % len(common)] == np.ceil(np.log2(line_dedup.PAIR_COUNTS / 2 + 1))
+
+
 def test_words_hash_alike_wherever_they_stand():
     words = [*WORDS, "é", "ß" * 300, "λόγος", *WORDS]
     hashes = line_dedup.word_hashes("".join(f"{w} " for w in words).encode()).tolist()
