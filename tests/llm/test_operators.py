@@ -171,6 +171,14 @@ def test_sketches_differ_in_two_bits_for_an_edit_at_most():
     assert np.bitwise_count(sketches[::2] ^ sketches[1::2]).sum(axis=1).max() == 2
 
 
+def test_lines_that_repeat_their_words_have_different_sketches():
+    lines = [[a] * 20 + [b] * 20 for a, b in ("ab", "cd", "ef")] + [["a"] * 19 + ["b"] * 20]
+    hashes = line_dedup.word_hashes("".join(f"{w} " for x in lines for w in x).encode())
+    sketches = line_dedup.word_sketches(hashes, np.array([*map(len, lines)]), 4)
+    bits = np.bitwise_count(sketches[:1] ^ sketches[1:]).sum(axis=1)
+    assert bits[:2].min() > 2 * line_dedup.allowed_edits(40) and bits[2] == 1
+
+
 def test_pairs_of_words_are_counted_over_all_lines(spark, tmp_path):
     texts = spark.createDataFrame([(i, f"common words\nrare{i} words{i}") for i in range(6_000)], "id long, text string")
     line_dedup.find_lines(texts).write.parquet(f"{tmp_path}/found")
