@@ -75,6 +75,16 @@ def test_language_model_counts_exactly_and_beats_word_counts(spark, empty):
     assert language_model.score_documents(empty, learn).count() == 0
 
 
+def test_language_model_learns_from_documents_outside_its_first_sample(spark):
+    rows = [(i, " ".join(["north wind blows cold", "warm south rain falls"][i % 2 :][:1] * 40)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2, "doc_id")
+    odd_first = language_model.sample_by_hash(docs, "doc_id", 1).first()["doc_id"] % 2
+    got = language_model.score_documents(docs, lambda i: i < 390, sample=1).filter("doc_id >= 390").collect()
+    other = [r["score"] / r["n_tokens"] for r in got if r["doc_id"] % 2 != odd_first]
+    # Predicting each word by its frequency alone gives about -0.9.
+    assert min(other) > -0.45
+
+
 def test_network_probabilities_of_all_symbols_sum_to_one():
     network = language_model.Network(np.arange(1, 24.0))
     state = np.random.default_rng(1).normal(size=(1, language_model.HIDDEN)).astype(np.float32)
