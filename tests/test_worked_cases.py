@@ -111,6 +111,20 @@ def test_sliding_windows_begin_and_end_at_records(spark, store):
     assert got == {"14:05:00.000": [0], "14:06:30.000": [0, 1], "14:10:00.001": [1]}
 
 
+def test_orders_fetched_for_one_user_record_come_in_a_row(spark, store):
+    users = [{"key": "7", "value": member(i, "Siv Krog"), "timestamp": clock("11:00")} for i in range(4)]
+    orders = [{"topic": "orders", "value": {"id": i, "items": [], "total_amount": 1.0, "customer_id": 7}, "timestamp": clock("11:00")} for i in range(5)]
+    folder, limit = store(user_log=users, order_log=[o | {"value": tuple(o["value"].values())} for o in orders]), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = [r["user_offset"] for r in joins.user_history_fetch(spark, folder).collect()]
+    finally:
+        spark.conf.set(limit, before)
+    assert sorted(found) == [i for i in range(4) for _ in range(5)]
+    assert sum(a != b for a, b in zip(found, found[1:])) == 3
+
+
 def test_partners_may_be_exactly_five_minutes_apart(spark, store):
     places = [(WEST, "16:00:00"), (EAST, "16:05:00"), (EAST, "16:05:01"), (WEST, "16:09:30")]
     log = [{"topic": topic, "value": member(i, "Siv Krog"), "timestamp": clock(t), "received_at": clock(t)} for i, (topic, t) in enumerate(places)]
