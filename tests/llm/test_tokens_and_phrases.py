@@ -105,6 +105,16 @@ def test_alignment_matches_a_plain_one_however_many_pairs_tasks_hold(docs, empty
     assert vocabulary_alignment.align_texts(empty, *settings, held_pairs=held_pairs).isEmpty()
 
 
+def test_parts_are_aligned_together_and_only_once():
+    with open(vocabulary("piece_bpe_32k.model"), "rb") as file:
+        parts = vocabulary_alignment.Parts(vocabulary_alignment.Aligner(token_counts.read_tokenizer(vocabulary("byte_bpe_50k.json")), file.read()))
+    numbers, lengths, found = parts.add(["river stone river", None, "river \u2581marked", "stone"])
+    assert (numbers.tolist(), lengths.tolist(), found.same.tolist()) == ([0, 1, 0, 1], [3, 0, 0, 1], [True, True, False])
+    assert found.n_a.tolist()[2] == found.n_b.tolist()[2] == found.n_links.tolist()[2] == 0
+    numbers, _, found = parts.add(["stone quiet river"])
+    assert numbers.tolist() == [1, 3, 0] and len(found.n_a) == 1
+
+
 def plain_phrases(rows: list[tuple], fewest: int, top: int) -> list[tuple]:
     counts: dict[str, Counter] = {}
     for lang, text in rows:
