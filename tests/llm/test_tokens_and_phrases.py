@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from logtide.llm import phrases, token_counts, token_files, vocabulary_alignment
-from logtide.llm.piece_cache import byte_characters, spaced_parts
+from logtide.llm.piece_cache import ByteLevelEncoder, byte_characters, spaced_parts
 
 SCHEMA = "doc_id long, text string, lang string, start string, ids string, phrase string, row string"
 WORDS = "river stone quiet lantern morning copper window garden".split()
@@ -52,6 +52,17 @@ def test_parts_make_up_the_text():
         assert " " + " ".join(spaced_parts(text)) == " " + text
 
 
+def test_each_word_is_encoded_and_kept_once():
+    encoder, asked = ByteLevelEncoder(token_counts.read_tokenizer(vocabulary("byte_bpe_50k.json"))), Counter()
+    tokenize = encoder.tokenize
+    encoder.tokenize = lambda characters: asked.update([characters]) or tokenize(characters)
+    for text in ["a river, a stone", "river stone, naïve stone", *ODD]:
+        assert np.frombuffer(encoder(text), np.uint32).tolist() == library(True).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.spaced[text], np.uint32).tolist() == library(True).encode(" " + text, add_special_tokens=False).ids
+    assert set(asked.values()) == {1}
+    assert "river" in encoder.spaced and not {" river", " stone"} & {*encoder.spaced, *encoder.bare}
+
+
 @pytest.mark.parametrize("ids", [[5], [0, 4_294_967_295], [7] * 4096, list(range(10_000)), np.random.default_rng(1).zipf(1.3, 9_000).clip(max=2**32 - 1).tolist()])
 def test_packed_blocks_unpack_from_any_place(ids):
     packed, starts = token_files.pack(np.array(ids, np.uint32))
