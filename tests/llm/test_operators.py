@@ -198,6 +198,16 @@ def test_pairs_of_words_are_counted_over_all_lines(spark, tmp_path):
     assert common[int(pairs[0]) % len(common)] == np.ceil(np.log2(line_dedup.PAIR_COUNTS / 2 + 1))
 
 
+def test_keys_take_few_bytes_and_bring_near_copies_together(spark):
+    lines = [" ".join(f"{w.lower()}{i}x{at}" for at, w in enumerate(sentence(i, 22).split())) for i in range(2_000)]
+    texts = spark.createDataFrame([(i, f"{line}\n{line} end") for i, line in enumerate(lines)], "id long, text string")
+    dealt = line_dedup.deal_keys(texts, np.zeros(line_dedup.PAIR_COUNTS, np.uint8), 4).cache()
+    keys, size = dealt.select(F.sum(F.octet_length("keys")) / 4, F.sum(sum(F.octet_length(c) for c in line_dedup.DEALT_COLUMNS))).first()
+    assert keys == 2 * 9 * len(lines) and size / keys <= 32
+    pairs = {frozenset(r) for r in line_dedup.candidate_pairs(dealt, 4).collect()}
+    assert pairs == {frozenset(xxhash.xxh64_intdigest(x) - (1 << 63) for x in (line, f"{line} end")) for line in lines}
+
+
 def test_words_hash_alike_wherever_they_stand():
     words = [*WORDS, "é", "ß" * 300, "λόγος", *WORDS]
     hashes = line_dedup.word_hashes("".join(f"{w} " for w in words).encode()).tolist()
